@@ -46,6 +46,11 @@ def article_key(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{1,10}$"), text.cast("bigint"))
 
 
+def _parsed_rates(rates_text: Column) -> Column:
+    """The rate dictionary as parsed, upper-case keys in written order (a key may repeat)."""
+    return F.from_json(F.upper(rates_text), RATES_SCHEMA)
+
+
 def rate_map(rates_text: Column) -> Column:
     """The dictionary literal of exchange rates as a map with upper-case keys.
 
@@ -53,7 +58,11 @@ def rate_map(rates_text: Column) -> Column:
     rounded to 8 decimals; of a repeated key the first value wins.  Text that is
     not a dictionary gives NULL.
     """
-    return F.from_json(F.upper(rates_text), RATES_SCHEMA)
+    entries = F.map_entries(_parsed_rates(rates_text))
+    first_seen = F.filter(
+        entries, lambda e, i: ~F.exists(F.slice(entries, 1, i), lambda x: x["key"] == e["key"])
+    )
+    return F.when(entries.isNotNull(), F.map_from_entries(first_seen))
 
 
 def checked_rate_map(rates_text: Column) -> Column:
@@ -62,9 +71,13 @@ def checked_rate_map(rates_text: Column) -> Column:
 
 
 def exchange_rate(rates_text: Column, target: Column | str) -> Column:
-    """Rate into ``target`` read from the row's own rate text; NULL when absent."""
+    """Rate into ``target`` read from the row's own rate text; NULL when absent.
+
+    A map lookup returns the first entry with the key, so a repeated key needs
+    no clean-up here.
+    """
     target_col = F.upper(F.lit(target)) if isinstance(target, str) else target
-    return F.try_element_at(rate_map(rates_text), target_col)
+    return F.try_element_at(_parsed_rates(rates_text), target_col)
 
 
 def convert_price(price: Column, currency: Column, rates_text: Column, target: Column | str) -> Column:
