@@ -35,11 +35,12 @@ def top_terms(counts: DataFrame, k: int) -> DataFrame:
     return top.select(rank.cast("int").alias("word_rank"), "word", "count")
 
 
-def approx_distinct_terms(terms: DataFrame, column: str = "word", rsd: float = 0.004) -> DataFrame:
+def approx_distinct_terms(terms: DataFrame, column: str = "word", rsd: float = 0.005) -> DataFrame:
     """``distinct_words``: HyperLogLog++ estimate of the number of distinct terms.
 
-    The default relative standard deviation keeps the estimate well inside 2 %
-    of the exact value; the same input always gives the same estimate.
+    The default asks for 2^16 registers (a standard error near 0.4 %), which
+    keeps the estimate well inside 2 % of the exact value at a fixed 48 KiB of
+    state per task; the same input always gives the same estimate.
     """
     return terms.agg(F.approx_count_distinct(column, rsd=rsd).cast("double").alias("distinct_words"))
 

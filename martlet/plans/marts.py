@@ -25,6 +25,7 @@ from martlet.operators import aggregate as A
 from martlet.operators.joins import join_articles, join_customers
 from martlet.operators.streaks import streak_window
 from martlet.sources import tables as T
+from martlet.sources.spread import spread
 
 CUSTOMER_MART_COLUMNS = [
     "part_date",
@@ -75,7 +76,8 @@ def priced_rows(
 
     ``purchases`` should already carry its month filter so the bounds reach the scan.
     """
-    rows = A.with_dm_price(A.label_month(T.typed_purchases(purchases), part_date), target)
+    typed = T.typed_purchases(purchases, spread_input=part_date is None)
+    rows = A.with_dm_price(A.label_month(typed, part_date), target)
     if groups:
         rows = join_articles(rows, T.article_dimension(articles))
     else:
@@ -151,7 +153,7 @@ def currency_mart_all_targets(
     """
     m = month_end(month)
     targets = F.array(*[F.lit(c.upper()) for c in currencies])
-    typed = A.label_month(T.typed_purchases(T.month_filter(purchases, m)), m)
+    typed = A.label_month(T.typed_purchases(T.month_filter(purchases, m), spread_input=False), m)
     typed = join_articles(typed, T.article_dimension(articles))
     rows = typed.withColumn("dm_currency", F.explode(targets))
     rows = rows.withColumn(
@@ -179,9 +181,10 @@ def _loyalty_columns(rows: DataFrame, members: DataFrame, level, currency: str)
     )
 
 
-def customer_months(purchases: DataFrame) -> DataFrame:
+def customer_months(purchases: DataFrame, *, spread_input: bool = True) -> DataFrame:
     """Distinct ``(customer_id, part_date)`` pairs with purchases; reads two columns only."""
-    return purchases.select(
+    rows = spread(purchases) if spread_input else purchases
+    return rows.select(
         "customer_id", month_end_col(C.parse_day(F.col("t_dat"))).alias("part_date")
     ).distinct()
 
@@ -208,7 +211,7 @@ def loyalty_mart(
     start = max(add_months(m, -(level - 1)), month_end(first_month))
     if start <= m:
         streaks = (
-            streak_window(customer_months(T.months_filter(purchases, start, m)))
+            streak_window(customer_months(T.months_filter(purchases, start, m), spread_input=False))
             .where(F.col("part_date") == F.lit(m))
             .select("customer_id", "loyal_months_nr")
         )

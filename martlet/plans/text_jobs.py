@@ -19,6 +19,7 @@ from martlet.functions.text import bigrams, tokenize
 from martlet.operators import terms as TM
 from martlet.sources import tables as T
 from martlet.sources.paths import fresh_folder
+from martlet.sources.spread import spread
 from martlet.sources.text import file_lines, folder_files, nonempty_lines, text_lines
 
 COUNT_SCHEMA = "word string, count bigint"
@@ -26,7 +27,7 @@ COUNT_SCHEMA = "word string, count bigint"
 
 def file_words(files: DataFrame) -> DataFrame:
     """One ``word`` row per token occurrence of every file."""
-    return files.select(F.explode(tokenize(F.col("content"))).alias("word"))
+    return spread(files).select(F.explode(tokenize(F.col("content"))).alias("word"))
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martlet.functions import columns as C
 from martlet.functions.months import month_end, month_start
+from martlet.sources.spread import spread
 
 PURCHASES_SCHEMA = (
     "t_dat string, customer_id string, article_id string, price string, sales_channel_id int, "
@@ -111,13 +112,17 @@ def since_filter(purchases: DataFrame, first: str | dt.date) -> DataFrame:
     return purchases.where(F.col("t_dat") >= month_start(first).isoformat())
 
 
-def typed_purchases(purchases: DataFrame) -> DataFrame:
+def typed_purchases(purchases: DataFrame, *, spread_input: bool = True) -> DataFrame:
     """Purchases with a date, an exact decimal price and a numeric article key.
 
     Keeps the original id text and the raw rate text, which is parsed only for
-    the rows that need a conversion.
+    the rows that need a conversion.  With ``spread_input``, an input read in
+    fewer splits than the cluster has slots is spread first (see ``spread``);
+    callers that keep only one month turn it off, as so few rows do not pay for
+    the extra exchange.
     """
-    return purchases.select(
+    rows = spread(purchases) if spread_input else purchases
+    return rows.select(
         C.parse_day(F.col("t_dat")).alias("t_dat"),
         "customer_id",
         "article_id",

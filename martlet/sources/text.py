@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.text import split_lines
+from martlet.sources.spread import spread
 
 
 def folder_files(text_files: DataFrame, folder: str = "corpus/") -> DataFrame:
@@ -39,7 +40,7 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per line of every file: ``path, line_no`` (1-based) and the line text as ``value``."""
-    return files.select("path", F.posexplode(split_lines(F.col("content"))).alias("pos", "value")).select(
+    return spread(files).select("path", F.posexplode(split_lines(F.col("content"))).alias("pos", "value")).select(
         "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
     )
 
