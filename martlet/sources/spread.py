@@ -4,8 +4,8 @@ A table stored as one or two large row groups is read by as many tasks, and
 the CPU-heavy work right after the scan (parsing, tokenizing, converting) then
 runs on a few cores.  When the scan has fewer partitions than the session's
 default parallelism, rows are dealt round-robin over that many partitions;
-a large input already split into many partitions is left alone, so at scale
-this adds no shuffle.
+a large input already split into many partitions, and a stream, are left
+alone, so at scale this adds no shuffle.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame) -> DataFrame:
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
