@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.sources.paths import shared_folder
+
 
 def term_frequency(terms: DataFrame, column: str = "word") -> DataFrame:
     """``word, count``: occurrences of every distinct term."""
@@ -78,14 +80,20 @@ def heavy_hitters(terms: DataFrame, share: float = 0.001, slack: float = 0.0002)
     times the tokens of the tasks that dropped it, which lies between its true
     count ``c`` and ``c + slack * N``.  Every word with ``c >= share * N`` is
     reported and none with ``c < (share - slack) * N``.
+
+    The merged summaries (bounded by ``1/slack`` rows per task) are
+    checkpointed to the shared checkpoint folder, so the tokens are read and
+    summarised once; the total ``N`` is then a single number.
     """
     if not 0 < slack < share:
         raise ValueError("need 0 < slack < share")
+    shared_folder(terms.sparkSession)
     summaries = terms.select("word").mapInPandas(_local_heavy(slack), HEAVY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("weight").alias("weight"))
-    total = merged.where(F.col("word").isNull()).select(F.sum("weight")).scalar()
-    estimate = F.col("weight") + F.lit(slack) * total
-    return merged.where(F.col("word").isNotNull() & (estimate >= F.lit(share) * total)).select(
+    merged = summaries.groupBy("word").agg(F.sum("weight").alias("weight")).checkpoint()
+    total = merged.where(F.col("word").isNull()).first()
+    n = total.weight if total is not None else 0.0
+    estimate = F.col("weight") + F.lit(slack * n)
+    return merged.where(F.col("word").isNotNull() & (estimate >= F.lit(share * n))).select(
         "word", F.floor(estimate + F.lit(1e-9)).cast("bigint").alias("count")
     )
 

@@ -36,6 +36,7 @@ from martlet.sources.store import MartStore
 
 BROADCAST_INDEX_LIMIT = 100_000
 """Largest stored-month index (one row per mart, currency and month) that is broadcast."""
+INDEX_SCHEMA = "mart string, dm_currency string, part_date date, written_at timestamp_ntz"
 
 
 # --- choosing months -------------------------------------------------------------------------------
@@ -212,24 +213,29 @@ def stale_stored_months(mart_store: DataFrame, purchases: DataFrame) -> DataFram
     """Per stored month: purchases of that month loaded after the month was written.
 
     The index has one row per mart, currency and month, a size bounded by the
-    calendar; its months become literal scan bounds and it is broadcast to the
-    purchase rows, which are counted without a shuffle of their own.
+    calendar.  Up to ``BROADCAST_INDEX_LIMIT`` entries it is brought to the
+    driver once: its months become literal scan bounds and it is broadcast to
+    the purchase rows, which are counted without a shuffle of their own.  A
+    larger index stays distributed and is joined by month.
     """
+    spark = mart_store.sparkSession
     index = stored_month_index(mart_store).select("mart", "dm_currency", "part_date", "written_at")
-    entries = index.collect()
-    months = sorted({r.part_date for r in entries})
-    loads = T.months_in(purchases, months).select(
-        month_end_col(C.parse_day(F.col("t_dat"))).alias("part_date"), "loaded_at"
-    )
-    side = F.broadcast(index) if len(entries) <= BROADCAST_INDEX_LIMIT else index
+    entries = index.limit(BROADCAST_INDEX_LIMIT + 1).collect()
+    keys = ["mart", "dm_currency", "part_date"]
+    if len(entries) <= BROADCAST_INDEX_LIMIT:
+        index = F.broadcast(spark.createDataFrame(entries, INDEX_SCHEMA))
+        loads = T.months_in(purchases, sorted({r.part_date for r in entries}))
+    else:
+        loads = purchases
+    loads = loads.select(month_end_col(C.parse_day(F.col("t_dat"))).alias("part_date"), "loaded_at")
     late = (
-        loads.join(side, "part_date")
+        loads.join(index, "part_date")
         .where(F.col("loaded_at") > F.col("written_at"))
-        .groupBy("mart", "dm_currency", "part_date")
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("late_rows"))
     )
-    return index.join(late, ["mart", "dm_currency", "part_date"], "left").select(
-        "mart", "dm_currency", "part_date", "written_at", F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows")
+    return index.join(late, keys, "left").select(
+        *keys, "written_at", F.coalesce("late_rows", F.lit(0)).cast("bigint").alias("late_rows")
     )
 
 
