@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from martlet import FIRST_MONTH
 from martlet.functions import columns as C
-from martlet.functions.months import add_months, month_end, month_end_col, month_index_col
+from martlet.functions.months import add_months, month_end, month_end_col, month_index_col, previous_month_end_col
 from martlet.operators import aggregate as A
 from martlet.operators.joins import join_articles, join_customers
 from martlet.operators.streaks import streak_window
@@ -283,7 +283,7 @@ def offer_list(
 def month_labels(purchases: DataFrame) -> DataFrame:
     """Every month with purchases, labelled by its last day, with the label of the month before."""
     months = purchases.select(month_end_col(C.parse_day(F.col("t_dat"))).alias("part_date")).distinct()
-    return months.select("part_date", F.last_day(F.add_months("part_date", -1)).alias("previous_part_date"))
+    return months.select("part_date", previous_month_end_col(F.col("part_date")).alias("previous_part_date"))
 
 
 def unmatched_keys(purchases: DataFrame, articles: DataFrame, members: DataFrame) -> DataFrame:

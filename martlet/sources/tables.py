@@ -80,6 +80,47 @@ class Tables:
         return read_table(self.spark, self.root, "mart_store")
 
 
+CSV_SCHEMAS = {
+    "purchases": "t_dat string, customer_id string, article_id string, price string, sales_channel_id int, "
+    "currency string, current_exchange_rate string",
+    "members": MEMBERS_SCHEMA,
+    "articles": ARTICLES_SCHEMA,
+}
+
+
+def read_csv_export(spark: SparkSession, path: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read one CSV export with a header and a fixed schema, its header checked against the schema.
+
+    Purchases keep every text column as text, so price digits and leading
+    zeros survive; their columns are never null, so an empty field is empty
+    text (junk such as an empty article id stays visible as such).  Quotes
+    inside fields are escaped by doubling, as spreadsheet exports write them.
+    """
+    reader = spark.read.schema(schema or CSV_SCHEMAS[name])
+    if name == "purchases":
+        reader = reader.option("nullValue", "\u0000").option("emptyValue", "")
+    return (
+        reader.option("header", "true")
+        .option("enforceSchema", "false")
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+        .csv(path)
+    )
+
+
+def read_csv_positional(spark: SparkSession, path: str) -> DataFrame:
+    """Read a plain sales export by position: date, customer, article and price are its first four columns."""
+    raw = (
+        spark.read.option("header", "true")
+        .option("escape", '"')
+        .option("inferSchema", "false")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
+        .csv(path)
+    )
+    return positional_purchases(raw)
+
+
 def month_filter(purchases: DataFrame, day: str | dt.date) -> DataFrame:
     """Purchases of the calendar month holding ``day``, all columns unchanged."""
     return months_filter(purchases, day, day)

@@ -31,9 +31,8 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     starting with ``_`` or ``.``.
     """
     return (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "false")
-        .text(folder)
+        spark.read.option("recursiveFileLookup", "false")
+        .text(folder, wholetext=True)
         .select(F.input_file_name().alias("path"), F.col("value").alias("content"))
     )
 
