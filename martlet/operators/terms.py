@@ -37,14 +37,23 @@ def top_terms(counts: DataFrame, k: int) -> DataFrame:
     return top.select(rank.cast("int").alias("word_rank"), "word", "count")
 
 
-def approx_distinct_terms(terms: DataFrame, column: str = "word", rsd: float = 0.005) -> DataFrame:
+def approx_distinct_terms(
+    terms: DataFrame, column: str = "word", rsd: float = 0.02, buckets: int = 64
+) -> DataFrame:
     """``distinct_words``: HyperLogLog++ estimate of the number of distinct terms.
 
-    The default asks for 2^16 registers (a standard error near 0.4 %), which
-    keeps the estimate well inside 2 % of the exact value at a fixed 48 KiB of
-    state per task; the same input always gives the same estimate.
+    Terms are split by hash into ``buckets`` disjoint sets and each set gets
+    its own sketch of 2^12 registers (``rsd`` 0.02); the estimates add up to
+    the total.  Bucket errors are independent, so on a large vocabulary the
+    total's relative error is about ``rsd / sqrt(buckets)`` (0.25 %), as with
+    one sketch of ``buckets`` times the registers, while small buckets are
+    counted almost exactly.  The state per task is a fixed ``buckets``
+    sketches (about 200 KiB) whatever the vocabulary, and the same input
+    always gives the same estimate.
     """
-    return terms.agg(F.approx_count_distinct(column, rsd=rsd).cast("double").alias("distinct_words"))
+    bucket = F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).alias("_bucket")
+    per_bucket = terms.groupBy(bucket).agg(F.approx_count_distinct(column, rsd=rsd).alias("_n"))
+    return per_bucket.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("double").alias("distinct_words"))
 
 
 HEAVY_SCHEMA = "word string, weight double"
