@@ -70,14 +70,29 @@ def checked_rate_map(rates_text: Column) -> Column:
     return _fail_unless_parsed(rate_map(rates_text), rates_text, "exchange rates do not parse")
 
 
+RATE_NUMBER = r"[+-]?[0-9]*\.?[0-9]+(?:[eE][+-]?[0-9]+)?"
+"""A JSON number as written in the rate dictionaries."""
+
+
 def exchange_rate(rates_text: Column, target: Column | str) -> Column:
     """Rate into ``target`` read from the row's own rate text; NULL when absent.
 
-    A map lookup returns the first entry with the key, so a repeated key needs
-    no clean-up here.
+    Only the one needed entry is read: the first ``'KEY': number`` in the
+    upper-cased text, with either quote style, any spacing and an optionally
+    quoted number, so a repeated key gives its first value, as in
+    ``rate_map``.  This skips building a whole map per row.  A target given
+    as a column (one per row) is looked up in the parsed map instead, so the
+    pattern stays a constant compiled once.
     """
-    target_col = F.upper(F.lit(target)) if isinstance(target, str) else target
-    return F.try_element_at(_parsed_rates(rates_text), target_col)
+    if not isinstance(target, str):
+        return F.try_element_at(_parsed_rates(rates_text), target)
+    pattern = f"[\"']{_regex_quote(target.upper())}[\"']\\s*:\\s*[\"']?({RATE_NUMBER})"
+    found = F.regexp_extract(F.upper(rates_text), pattern, 1)
+    return F.nullif(found, F.lit("")).cast(RATE_TYPE)
+
+
+def _regex_quote(text: str) -> str:
+    return "".join("\\" + c if not c.isalnum() else c for c in text)
 
 
 def convert_price(price: Column, currency: Column, rates_text: Column, target: Column | str) -> Column:
@@ -88,7 +103,7 @@ def convert_price(price: Column, currency: Column, rates_text: Column, target: C
     (rounded half up to 17 decimals); a missing rate fails the query.
     """
     target_col = F.upper(F.lit(target)) if isinstance(target, str) else target
-    rate = exchange_rate(rates_text, target_col)
+    rate = exchange_rate(rates_text, target.upper() if isinstance(target, str) else target)
     needed = F.coalesce(
         rate,
         F.raise_error(

@@ -36,7 +36,17 @@ def tokenize(line: Column, kept: str = KEPT) -> Column:
     return F.array_remove(F.split(cleaned, f"[{WHITESPACE}]+"), "")
 
 
-def bigrams(tokens: Column) -> Column:
-    """Each token joined by one space to the next; fewer than two tokens give none."""
+def adjacent_pairs(tokens: Column) -> Column:
+    """Each token with the next as ``struct<first, second>``; fewer than two tokens give none."""
     n = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(F.slice(tokens, 1, n), F.slice(tokens, 2, n), lambda a, b: F.concat_ws(" ", a, b))
+    return F.arrays_zip(F.slice(tokens, 1, n).alias("first"), F.slice(tokens, 2, n).alias("second"))
+
+
+def pair_text(pair: Column) -> Column:
+    """A pair of tokens joined by one space."""
+    return F.concat_ws(" ", pair["first"], pair["second"])
+
+
+def bigrams(tokens: Column) -> Column:
+    """Each token joined by one space to the next, as an array; fewer than two tokens give none."""
+    return F.transform(adjacent_pairs(tokens), pair_text)

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.functions.text import bigrams, tokenize
+from martlet.functions.text import adjacent_pairs, bigrams, pair_text, tokenize
 from martlet.operators import terms as TM
 from martlet.sources import tables as T
 from martlet.sources.paths import fresh_folder
@@ -53,9 +53,14 @@ def word_count(files: DataFrame) -> DataFrame:
 
 
 def bigram_count(files: DataFrame) -> DataFrame:
-    """Frequency of every pair of adjacent words within a line, sorted like ``word_count``."""
-    pairs = line_bigrams(nonempty_lines(file_lines(files))).select(F.explode("bigrams").alias("word"))
-    return TM.sort_by_frequency(TM.term_frequency(pairs))
+    """Frequency of every pair of adjacent words within a line, sorted like ``word_count``.
+
+    Pairs are exploded as structs and joined into text afterwards, which keeps
+    the whole step in generated code (no per-element lambda).
+    """
+    tokens = line_tokens(nonempty_lines(file_lines(files)))
+    pairs = tokens.select(F.explode(adjacent_pairs(F.col("tokens"))).alias("pair"))
+    return TM.sort_by_frequency(TM.term_frequency(pairs.select(pair_text(F.col("pair")).alias("word"))))
 
 
 def write_counts_csv(counts: DataFrame, output: str) -> DataFrame:
