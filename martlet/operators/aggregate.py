@@ -5,8 +5,9 @@ Each measure has bounded state per group (a count, a sum, one arg-min struct,
 a set of product groups, a small group-to-count map), so Spark's map-side
 partial aggregation collapses even a shopper holding a tenth of all rows to one
 record per task before the shuffle.  For a single month ``part_date`` is a
-literal, which Catalyst drops from the grouping key, so the shuffle is on
-``customer_id`` alone and lines up with the members join.
+constant: the rows are grouped by ``customer_id`` alone and the label is
+added afterwards, so the shuffle is ``hashpartitioning(customer_id)`` and a
+later join on ``customer_id`` (members, streaks) can reuse it.
 """
 
 from __future__ import annotations
@@ -60,11 +61,12 @@ def most_freq_product_group_name() -> Column:
     return F.mode("product_group_name", deterministic=True).alias("most_freq_product_group_name")
 
 
-def customer_month_aggregate(rows: DataFrame, *, favourite_group: bool = False) -> DataFrame:
+def customer_month_aggregate(rows: DataFrame, *, favourite_group: bool = False, part_date=None) -> DataFrame:
     """All mart measures per ``(part_date, customer_id)``.
 
-    ``rows`` needs ``part_date, customer_id, article_id, t_dat, dm_price`` and
-    ``product_group_name``.
+    ``rows`` needs ``customer_id, article_id, t_dat, dm_price`` and
+    ``product_group_name``, and ``part_date`` unless one month's label is
+    given as ``part_date``.
     """
     measures = [
         transaction_amount(),
@@ -74,4 +76,7 @@ def customer_month_aggregate(rows: DataFrame, *, favourite_group: bool = False)
     ]
     if favourite_group:
         measures.append(most_freq_product_group_name())
+    if part_date is not None:
+        per_customer = rows.groupBy("customer_id").agg(*measures)
+        return per_customer.select(F.lit(part_date).cast("date").alias("part_date"), "*")
     return rows.groupBy(*KEYS).agg(*measures)

@@ -93,7 +93,7 @@ def customer_mart(purchases: DataFrame, articles: DataFrame, members: DataFrame,
     """Customer mart of one month (any day names it), prices as written."""
     m = month_end(month)
     rows = priced_rows(T.month_filter(purchases, m), articles, None, part_date=m)
-    return _with_members(A.customer_month_aggregate(rows), members).select(*CUSTOMER_MART_COLUMNS)
+    return _with_members(A.customer_month_aggregate(rows, part_date=m), members).select(*CUSTOMER_MART_COLUMNS)
 
 
 def customer_mart_history(
@@ -111,7 +111,7 @@ def currency_mart(
     m, cur = month_end(month), currency.upper()
     rows = priced_rows(T.month_filter(purchases, m), articles, cur, part_date=m)
     return (
-        _with_members(A.customer_month_aggregate(rows), members)
+        _with_members(A.customer_month_aggregate(rows, part_date=m), members)
         .withColumn("dm_currency", F.lit(cur))
         .select(*CURRENCY_MART_COLUMNS)
     )
@@ -153,16 +153,17 @@ def currency_mart_all_targets(
     """
     m = month_end(month)
     targets = F.array(*[F.lit(c.upper()) for c in currencies])
-    typed = A.label_month(T.typed_purchases(T.month_filter(purchases, m), spread_input=False), m)
+    typed = T.typed_purchases(T.month_filter(purchases, m), spread_input=False)
     typed = join_articles(typed, T.article_dimension(articles))
     rows = typed.withColumn("dm_currency", F.explode(targets))
     rows = rows.withColumn(
         "dm_price",
         C.convert_price(F.col("price"), F.col("currency"), F.col("current_exchange_rate"), F.col("dm_currency")),
     )
-    per_customer = rows.groupBy("dm_currency", *A.KEYS).agg(
+    per_customer = rows.groupBy("dm_currency", "customer_id").agg(
         A.transaction_amount(), A.most_exp_article_id(), A.number_of_articles(), A.number_of_product_groups()
     )
+    per_customer = per_customer.withColumn("part_date", F.lit(m))
     return _with_members(per_customer, members).select(*CURRENCY_MART_COLUMNS)
 
 
@@ -207,7 +208,7 @@ def loyalty_mart(
     level = check_level(level)
     m, cur = month_end(month), currency.upper()
     rows = priced_rows(T.month_filter(purchases, m), articles, cur, part_date=m)
-    per_customer = A.customer_month_aggregate(rows, favourite_group=True)
+    per_customer = A.customer_month_aggregate(rows, favourite_group=True, part_date=m)
     start = max(add_months(m, -(level - 1)), month_end(first_month))
     if start <= m:
         streaks = (
