@@ -27,8 +27,10 @@ from martlet.sources import tables as T
 
 PARTIALS_SCHEMA = (
     "part_date date, customer_id string, product_group_name string, n bigint, amount decimal(38,17), "
-    "best struct<neg_price:decimal(28,17),t_dat:date,article_id:string>, batch_id bigint"
+    "best struct<neg_price:decimal(28,17),t_dat:date,article_id:string>, bucket int, batch_id bigint"
 )
+BUCKETS = 64
+"""Partials are stored in this many customer-hash buckets; a batch reads only the buckets it touched."""
 
 
 def partial_measures(purchases: DataFrame, articles: DataFrame, currency: str, first_month=FIRST_MONTH) -> DataFrame:
@@ -68,13 +70,21 @@ def loyalty_from_partials(partials: DataFrame, members: DataFrame, currency: str
 def _batch_writer(partials_path: str, marts_path: str, articles: DataFrame, members: DataFrame, currency: str, level: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        fresh = partial_measures(batch, articles, currency).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            partials_path
+        fresh = (
+            partial_measures(batch, articles, currency)
+            .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(BUCKETS)).cast("int"))
+            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        touched = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path).where(F.col("batch_id") == batch_id)
+        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket", "batch_id"
+        ).parquet(partials_path)
+        stored = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path)
+        touched = stored.where(F.col("batch_id") == batch_id)
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        if not buckets:
+            return
         customers = touched.select("customer_id").distinct()
-        history = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path).join(customers, "customer_id", "left_semi")
+        history = stored.where(F.col("bucket").isin(*buckets)).join(customers, "customer_id", "left_semi")
         revised = loyalty_from_partials(history, members, currency, level).withColumn(
             "batch_id", F.lit(batch_id).cast("bigint")
         )
