@@ -316,6 +316,27 @@ def run_loyalty_mart_job(
     return read_months(store, cur, plan.months, M.LOYALTY_MART_COLUMNS)
 
 
+def refresh_currency_store(
+    purchases: DataFrame, articles: DataFrame, members: DataFrame, store: MartStore
+) -> list[tuple[str, dt.date]]:
+    """Rebuild every stored currency month that purchases loaded after its write have made stale.
+
+    Each stale month is replaced as a whole partition; every other month is
+    left untouched.  Returns the ``(currency, month)`` pairs rebuilt.
+    """
+    index = store.month_index().select(F.lit("currency").alias("mart"), "dm_currency", "part_date", "written_at")
+    entries = index.limit(BROADCAST_INDEX_LIMIT + 1).collect()
+    if not entries:
+        return []
+    as_store = store.spark.createDataFrame(
+        [(r.mart, r.dm_currency, r.part_date, None, None, r.written_at) for r in entries], T.MART_STORE_SCHEMA
+    )
+    pairs = stale_currency_pairs(as_store, purchases)
+    if pairs:
+        store.write(currency_marts_for_pairs(purchases, articles, members, pairs))
+    return pairs
+
+
 def read_months(store: MartStore, currency: str, months, columns) -> DataFrame:
     labels = [F.lit(d) for d in months]
     return (

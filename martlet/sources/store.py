@@ -83,6 +83,19 @@ class MartStore:
         )
         return {r.part_date for r in rows}
 
+    def month_index(self) -> DataFrame:
+        """Per stored ``(dm_currency, part_date)``: number of rows and when its files were written.
+
+        The write time is the newest modification time of the partition's
+        files (Spark's ``_metadata`` column), read as a wall-clock time in the
+        session time zone.
+        """
+        rows = self.read().select("dm_currency", "part_date", F.col("_metadata.file_modification_time").alias("_mtime"))
+        return rows.groupBy("dm_currency", "part_date").agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.max("_mtime").cast("timestamp_ntz").alias("written_at"),
+        )
+
     def write(self, rows: DataFrame) -> None:
         """Replace the partitions present in ``rows``; leave every other partition as it is."""
         columns = [f.split(" ")[0] for f in self.schema.split(", ")]

@@ -119,3 +119,20 @@ def test_word_count_job_writes_sorted_parts(spark, scratch):
     assert rows == want
     text_jobs.word_count_job(t.text_files, out)
     assert [tuple(r) for r in text_jobs.read_counts_csv(spark, out).collect()] == want
+
+
+def test_refresh_rebuilds_only_months_with_late_rows(spark, scratch):
+    p, a, m = golden_tables(spark)
+    store = MartStore.currency(spark, os.path.join(scratch, "currency"))
+    store.write(marts.currency_mart(p, a, m, "2019-07-31", "USD").withColumn("number_of_articles", F.lit(99).cast("bigint")))
+    store.write(marts.currency_mart(p, a, m, "2019-08-31", "USD").withColumn("number_of_articles", F.lit(99).cast("bigint")))
+    assert backfill.refresh_currency_store(p, a, m, store) == []
+    # A made-up purchase that reaches the warehouse long after August was stored.
+    late = spark.createDataFrame(
+        [("2019-08-20", "c5", "101", "0.70", 1, "USD", None, dt.datetime(2100, 1, 1))], p.schema
+    )
+    p2 = p.unionByName(late)
+    assert backfill.refresh_currency_store(p2, a, m, store) == [("USD", AUG)]
+    assert {r.number_of_articles for r in store.month("USD", JUL).collect()} == {99}
+    fresh = sorted(store.month("USD", AUG).select(*marts.CURRENCY_MART_COLUMNS).collect())
+    assert fresh == sorted(marts.currency_mart(p2, a, m, "2019-08-31", "USD").collect())
