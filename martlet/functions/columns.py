@@ -32,9 +32,16 @@ def parse_day(text: Column) -> Column:
     return _fail_unless_parsed(F.try_to_date(text, "yyyy-MM-dd"), text, "not an ISO date")
 
 
-def parse_price(text: Column) -> Column:
-    """Decimal text read exactly as ``decimal(27,17)``; anything else fails the query."""
-    return _fail_unless_parsed(text.try_cast(PRICE_TYPE), text, "not a decimal price")
+def parse_price(text: Column, *, required: bool = False) -> Column:
+    """Decimal text read exactly as ``decimal(27,17)``; anything else fails the query.
+
+    With ``required``, a missing price fails too: a sum or a dearest article
+    that silently skipped it would be wrong.
+    """
+    parsed = _fail_unless_parsed(text.try_cast(PRICE_TYPE), text, "not a decimal price")
+    if required:
+        return F.when(text.isNull(), F.raise_error(F.lit("a purchase has no price"))).otherwise(parsed)
+    return parsed
 
 
 def article_key(text: Column) -> Column:

@@ -168,7 +168,7 @@ def typed_purchases(purchases: DataFrame, *, spread_input: bool = True) -> DataF
         "customer_id",
         "article_id",
         C.article_key(F.col("article_id")).alias("article_key"),
-        C.parse_price(F.col("price")).alias("price"),
+        C.parse_price(F.col("price"), required=True).alias("price"),
         "currency",
         "current_exchange_rate",
         "loaded_at",

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from martlet.plans import backfill, marts
@@ -120,3 +122,10 @@ def test_level_below_one_is_rejected(spark):
         marts.loyalty_mart(p, a, m, "2019-08-31", "USD", 0)
     with pytest.raises(ValueError):
         backfill.loyalty_build_plan(set(), "2019-08-31", 0)
+
+
+def test_missing_price_fails(spark):
+    p, a, m = golden_tables(spark)
+    broken = p.withColumn("price", F.when(F.col("customer_id") == "c2", None).otherwise(F.col("price")))
+    with pytest.raises(Exception, match="no price"):
+        marts.customer_mart(broken, a, m, "2019-08-31").collect()
