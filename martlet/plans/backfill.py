@@ -32,6 +32,7 @@ from martlet.operators.joins import join_articles, join_customers, join_previous
 from martlet.operators.streaks import streak_step
 from martlet.plans import marts as M
 from martlet.sources import tables as T
+from martlet.sources.paths import shared_folder
 from martlet.sources.store import MartStore
 
 BROADCAST_INDEX_LIMIT = 100_000
@@ -311,6 +312,7 @@ def run_loyalty_mart_job(
     plan = loyalty_build_plan(stored, m, level, first_month)
     seed_rows = None
     if plan.seed is not None:
+        shared_folder(store.spark)
         seed_rows = store.month(cur, plan.seed).select("customer_id", "loyal_months_nr").checkpoint()
     store.write(backfill_loyalty_mart(purchases, articles, members, plan, seed_rows, cur))
     return read_months(store, cur, plan.months, M.LOYALTY_MART_COLUMNS)
