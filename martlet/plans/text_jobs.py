@@ -90,10 +90,13 @@ def bigram_count_job(text_files: DataFrame, output: str, folder: str = "corpus/"
 def incremental_word_count(text_files: DataFrame, cutoff, folder: str = "corpus/") -> DataFrame:
     """Counts of files landed before ``cutoff`` merged with the counts of files landed since.
 
-    Equal to ``word_count`` over all files of the folder.
+    ``cutoff`` is a wall-clock time (a naive datetime or ISO text), compared
+    with ``modified_at`` as written, whatever the session time zone.  Equal to
+    ``word_count`` over all files of the folder.
     """
     files = folder_files(text_files, folder)
-    t = F.lit(cutoff).cast("timestamp_ntz")
+    text = cutoff.isoformat(sep=" ") if isinstance(cutoff, dt.datetime) else str(cutoff)
+    t = F.lit(text).cast("timestamp_ntz")
     stored = TM.term_frequency(file_words(files.where(F.col("modified_at") < t)))
     fresh = TM.term_frequency(file_words(files.where(F.col("modified_at") >= t)))
     return TM.merge_counts(stored, fresh)

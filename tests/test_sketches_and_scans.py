@@ -87,3 +87,17 @@ def test_conversion_rounds_half_up_to_17_places(spark):
     df = spark.createDataFrame([("0.00000000000000005", "EUR", "{'usd': 0.5}")], "p string, c string, r string")
     got = df.select(C.convert_price(C.parse_price(F.col("p")), F.col("c"), F.col("r"), "USD").alias("x")).first().x
     assert got == Decimal("0.00000000000000003")
+
+
+def test_incremental_cutoff_splits_by_wall_clock(spark):
+    # Made-up files landing on either side of the cutoff.
+    import datetime as dt
+
+    files = spark.createDataFrame(
+        [("corpus/a.txt", "old old", dt.datetime(2019, 12, 31, 23, 59)), ("corpus/b.txt", "new old", dt.datetime(2020, 1, 1))],
+        "path string, content string, modified_at timestamp_ntz",
+    )
+    merged = dict(tuple(r) for r in text_jobs.incremental_word_count(files, "2020-01-01 00:00:00").collect())
+    assert merged == {"old": 3, "new": 1}
+    stored = TM.term_frequency(text_jobs.file_words(files.where("modified_at < timestamp_ntz'2020-01-01 00:00:00'")))
+    assert dict(tuple(r) for r in stored.collect()) == {"old": 2}
