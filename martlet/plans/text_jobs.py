@@ -63,12 +63,16 @@ def bigram_count(files: DataFrame) -> DataFrame:
     return TM.sort_by_frequency(TM.term_frequency(pairs.select(pair_text(F.col("pair")).alias("word"))))
 
 
-def write_counts_csv(counts: DataFrame, output: str) -> DataFrame:
+def write_counts_csv(counts: DataFrame, output: str, *, single_file: bool = False) -> DataFrame:
     """Write sorted counts as CSV with a header, replacing earlier output; return the rows read back.
 
-    Part files hold consecutive ranges of the order, named in that order.
+    Part files hold consecutive ranges of the order, named in that order, and
+    are written in parallel.  ``single_file`` funnels the sorted rows through
+    one writer into one file instead; use it only for outputs one task can
+    hold.
     """
-    counts.write.mode("overwrite").option("header", "true").csv(output)
+    rows = counts.coalesce(1) if single_file else counts
+    rows.write.mode("overwrite").option("header", "true").csv(output)
     return read_counts_csv(counts.sparkSession, output)
 
 
@@ -77,14 +81,16 @@ def read_counts_csv(spark: SparkSession, output: str) -> DataFrame:
     return TM.sort_by_frequency(back)
 
 
-def word_count_job(text_files: DataFrame, output: str, folder: str = "corpus/") -> DataFrame:
+def word_count_job(text_files: DataFrame, output: str, folder: str = "corpus/", *, single_file: bool = False) -> DataFrame:
     """Word counts of the files directly inside ``folder`` written as CSV to ``output``."""
-    return write_counts_csv(word_count(folder_files(text_files, folder)), output)
+    return write_counts_csv(word_count(folder_files(text_files, folder)), output, single_file=single_file)
 
 
-def bigram_count_job(text_files: DataFrame, output: str, folder: str = "corpus/") -> DataFrame:
+def bigram_count_job(
+    text_files: DataFrame, output: str, folder: str = "corpus/", *, single_file: bool = False
+) -> DataFrame:
     """Bigram counts of the files directly inside ``folder`` written as CSV to ``output``."""
-    return write_counts_csv(bigram_count(folder_files(text_files, folder)), output)
+    return write_counts_csv(bigram_count(folder_files(text_files, folder)), output, single_file=single_file)
 
 
 def incremental_word_count(text_files: DataFrame, cutoff, folder: str = "corpus/") -> DataFrame:

@@ -136,3 +136,19 @@ def test_refresh_rebuilds_only_months_with_late_rows(spark, scratch):
     assert {r.number_of_articles for r in store.month("USD", JUL).collect()} == {99}
     fresh = sorted(store.month("USD", AUG).select(*marts.CURRENCY_MART_COLUMNS).collect())
     assert fresh == sorted(marts.currency_mart(p2, a, m, "2019-08-31", "USD").collect())
+
+
+def test_word_count_job_single_file_keeps_order(spark, scratch):
+    import csv
+
+    from martlet.plans import text_jobs
+    from martlet.sources import tables as T
+
+    t = T.Tables(spark, data_dir("sf0.001"))
+    out = os.path.join(scratch, "one")
+    text_jobs.bigram_count_job(t.text_files, out, single_file=True)
+    parts = [f for f in os.listdir(out) if f.endswith(".csv")]
+    assert len(parts) == 1
+    with open(os.path.join(out, parts[0]), newline="") as fh:
+        rows = [(w, int(c)) for w, c in list(csv.reader(fh))[1:]]
+    assert rows == [tuple(r) for r in text_jobs.bigram_count_from_tables(spark, data_dir("sf0.001")).collect()]
