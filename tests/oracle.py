@@ -14,7 +14,7 @@ TABLES = ("purchases", "members", "articles", "text_files", "mart_store")
 SQL_DIR = Path(martlet.plans.__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
