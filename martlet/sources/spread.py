@@ -16,7 +16,10 @@ from pyspark.sql import DataFrame
 def spread(df: DataFrame) -> DataFrame:
     if df.isStreaming:
         return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying context (Spark Connect) plan as written.
+        return df
+    return df.repartition(slots) if splits < slots else df
