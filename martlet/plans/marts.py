@@ -167,7 +167,7 @@ def currency_mart_all_targets(
     return _with_members(per_customer, members).select(*CURRENCY_MART_COLUMNS)
 
 
-def _loyalty_columns(rows: DataFrame, members: DataFrame, level, currency: str) -> DataFrame:
+def loyalty_columns(rows: DataFrame, members: DataFrame, level, currency: str) -> DataFrame:
     """Flags and final column order; ``level`` is an int or a per-row column."""
     level_col = F.lit(level) if isinstance(level, int) else level
     joined = _with_members(rows, members)
@@ -220,7 +220,7 @@ def loyalty_mart(
     else:
         per_customer = per_customer.withColumn("loyal_months_nr", F.lit(None).cast("int"))
     per_customer = per_customer.withColumn("loyal_months_nr", F.coalesce("loyal_months_nr", F.lit(0)).cast("int"))
-    return _loyalty_columns(per_customer, members, level, cur)
+    return loyalty_columns(per_customer, members, level, cur)
 
 
 def loyalty_mart_history(
@@ -240,7 +240,7 @@ def loyalty_mart_history(
     cur = currency.upper()
     rows = priced_rows(T.since_filter(purchases, first_month), articles, cur)
     per_month = streak_window(A.customer_month_aggregate(rows, favourite_group=True))
-    return _loyalty_columns(per_month, members, level, cur)
+    return loyalty_columns(per_month, members, level, cur)
 
 
 def loyalty_months(
@@ -268,7 +268,7 @@ def loyalty_months(
     else:
         per_month = streak_window(per_month, seed=seed, seed_month=add_months(lo, -1) if seed is not None else None)
     month_level = F.lit(level) - (month_index_col(F.lit(hi)) - month_index_col(F.col("part_date")))
-    return _loyalty_columns(per_month, members, month_level, cur)
+    return loyalty_columns(per_month, members, month_level, cur)
 
 
 def offer_list(

@@ -64,7 +64,7 @@ def merge_partials(partials: DataFrame) -> DataFrame:
 
 def loyalty_from_partials(partials: DataFrame, members: DataFrame, currency: str, level: int) -> DataFrame:
     per_month = streak_window(merge_partials(partials))
-    return M._loyalty_columns(per_month, members, level, currency.upper())
+    return M.loyalty_columns(per_month, members, level, currency.upper())
 
 
 def _batch_writer(partials_path: str, marts_path: str, articles: DataFrame, members: DataFrame, currency: str, level: int):

@@ -11,6 +11,7 @@ from martlet.functions import columns as C
 from martlet.operators import terms as TM
 from martlet.plans import text_jobs
 from martlet.sources import tables as T
+from martlet.sources.text import folder_files
 from tests.conftest import data_dir
 
 
@@ -25,9 +26,7 @@ def test_approx_distinct_within_two_percent(spark, scale):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_heavy_hitters_bounds(spark, scale):
     s, e = 0.001, 0.0002
-    words = text_jobs.file_words(
-        __import__("martlet.sources.text", fromlist=["folder_files"]).folder_files(T.Tables(spark, data_dir(scale)).text_files)
-    )
+    words = text_jobs.file_words(folder_files(T.Tables(spark, data_dir(scale)).text_files))
     exact = {r.word: r["count"] for r in TM.term_frequency(words).collect()}
     n = sum(exact.values())
     got = {r.word: r["count"] for r in TM.heavy_hitters(words.repartition(5), s, e).collect()}
