@@ -240,6 +240,35 @@ def stale_stored_months(mart_store: DataFrame, purchases: DataFrame) -> DataFram
     )
 
 
+def stored_month_drift(mart_store: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per stored month: stored customers, today's buyers, and the customers only one side has.
+
+    A stored month goes out of date when purchases are loaded late, corrected
+    or removed; comparing its customer ids with the buyers the purchases give
+    today shows by how much.  Today's buyers are read only for the stored months
+    (literal month bounds) as distinct ``(month, customer)`` pairs; each store
+    entry of a month is compared with them by one full outer join on
+    ``(mart, dm_currency, part_date, customer_id)``.
+    """
+    keys = ["mart", "dm_currency", "part_date"]
+    stored = mart_store.select(*keys, "customer_id").distinct().withColumn("_stored", F.lit(True))
+    entries = stored.select(*keys).distinct()
+    listed = entries.limit(BROADCAST_INDEX_LIMIT + 1).collect()
+    if len(listed) <= BROADCAST_INDEX_LIMIT:
+        entries = F.broadcast(mart_store.sparkSession.createDataFrame(listed, "mart string, dm_currency string, part_date date"))
+        bought = T.months_in(purchases, sorted({r.part_date for r in listed}))
+    else:
+        bought = purchases
+    buyers = M.customer_months(bought).join(entries, "part_date").withColumn("_current", F.lit(True))
+    both = stored.join(buyers, keys + ["customer_id"], "full_outer")
+    return both.groupBy(*keys).agg(
+        F.count("_stored").alias("stored_customers"),
+        F.count("_current").alias("current_customers"),
+        F.count(F.when(F.col("_current").isNull(), 1)).alias("only_stored"),
+        F.count(F.when(F.col("_stored").isNull(), 1)).alias("only_current"),
+    )
+
+
 def stale_currency_pairs(mart_store: DataFrame, purchases: DataFrame) -> list[tuple[str, dt.date]]:
     """``(currency, month)`` of stored currency months that late purchases made stale."""
     stale = stale_stored_months(mart_store.where(F.col("mart") == "currency"), purchases).where(
@@ -417,6 +446,11 @@ def stored_month_index_from_tables(spark: SparkSession, root: str) -> DataFrame:
     return stored_month_index(T.Tables(spark, root).mart_store)
 
 
+def stored_month_drift_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    t = T.Tables(spark, root)
+    return stored_month_drift(t.mart_store, t.purchases)
+
+
 def stale_stored_months_from_tables(spark: SparkSession, root: str) -> DataFrame:
     t = T.Tables(spark, root)
     return stale_stored_months(t.mart_store, t.purchases)
