@@ -1,17 +1,21 @@
-"""Spread an input that arrives in fewer splits than the cluster has task slots.
+"""Spread an input that arrives in far fewer splits than the cluster has task slots.
 
 A table stored as one or two large row groups is read by as many tasks, and
 the CPU-heavy work right after the scan (parsing, tokenizing, converting) then
-runs on a few cores.  When the scan has fewer partitions than the session's
-default parallelism, rows are dealt round-robin over that many partitions;
-a large input already split into many partitions, and a stream, are left
-alone, so at scale this adds no shuffle.
+runs on a few cores.  When the scan would keep fewer than a quarter of the
+session's default parallelism busy, rows are dealt round-robin over that many
+partitions.  A large input already split into many partitions, or one that
+keeps most slots busy, is left alone (the extra exchange would cost more than
+it wins), and so is a stream.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+UNDERUSE = 4
+"""Spread only when the splits number at most a ``1/UNDERUSE`` share of the task slots."""
+
 
 def spread(df: DataFrame) -> DataFrame:
     if df.isStreaming:
@@ -22,4 +26,4 @@ def spread(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without access to the underlying context (Spark Connect) plan as written.
         return df
-    return df.repartition(slots) if splits < slots else df
+    return df.repartition(slots) if splits * UNDERUSE <= slots else df

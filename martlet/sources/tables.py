@@ -158,7 +158,7 @@ def typed_purchases(purchases: DataFrame, *, spread_input: bool = True) -> DataF
 
     Keeps the original id text and the raw rate text, which is parsed only for
     the rows that need a conversion.  With ``spread_input``, an input read in
-    fewer splits than the cluster has slots is spread first (see ``spread``);
+    far fewer splits than the cluster has slots is spread first (see ``spread``);
     callers that keep only one month turn it off, as so few rows do not pay for
     the extra exchange.
     """
