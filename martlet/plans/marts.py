@@ -117,19 +117,6 @@ def currency_mart(
     )
 
 
-def currency_mart_months(
-    purchases: DataFrame, articles: DataFrame, members: DataFrame, first, last, currency: str
-) -> DataFrame:
-    """Currency mart of every month from ``first`` to ``last``, in one pass."""
-    cur = currency.upper()
-    rows = priced_rows(T.months_filter(purchases, first, last), articles, cur)
-    return (
-        _with_members(A.customer_month_aggregate(rows), members)
-        .withColumn("dm_currency", F.lit(cur))
-        .select(*CURRENCY_MART_COLUMNS)
-    )
-
-
 def currency_mart_history(
     purchases: DataFrame, articles: DataFrame, members: DataFrame, currency: str, first_month=FIRST_MONTH
 ) -> DataFrame:
