@@ -72,6 +72,13 @@ def month_customers(purchases: DataFrame, members: DataFrame, month) -> DataFram
     )
 
 
+def mart_inputs(purchases: DataFrame, month) -> DataFrame:
+    """The purchase columns the marts use, typed, for one month: day, customer, article, price, currency, rates."""
+    return T.typed_purchases(T.month_filter(purchases, month), spread_input=False).select(
+        "t_dat", "customer_id", "article_id", "article_key", "price", "currency", "current_exchange_rate"
+    )
+
+
 def exchange_rates(purchases: DataFrame, currency: str) -> DataFrame:
     return purchases.select(
         "t_dat",
@@ -195,6 +202,10 @@ def positional_purchase_scan_from_tables(spark: SparkSession, root: str) -> Data
     return T.positional_purchases(T.Tables(spark, root).purchases)
 
 
+def project_inputs_from_tables(spark: SparkSession, root: str, month="2019-08-31") -> DataFrame:
+    return mart_inputs(T.Tables(spark, root).purchases, month)
+
+
 def loyalty_flag_from_tables(spark: SparkSession, root: str, level=3) -> DataFrame:
     return stored_loyalty_flags(T.Tables(spark, root).mart_store, level)
 
