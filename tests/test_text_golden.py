@@ -84,3 +84,26 @@ def test_line_numbers_and_explode_positions(spark):
     terms = sorted(tuple(r) for r in text_jobs.explode_terms(lines).collect())
     assert terms[:2] == [("corpus/a.txt", 1, 1, "hello"), ("corpus/a.txt", 1, 2, "world")]
     assert len(terms) == 7
+
+
+def python_tokens(line: str) -> list[str]:
+    import re
+
+    return [t for t in (re.sub(r"[^a-z1-9']", "", w) for w in line.lower().split()) if t]
+
+
+def test_tokens_equal_python_split_on_random_text(spark):
+    import random
+
+    # Made-up text mixing letters, digits, punctuation, accents and every kind of white space.
+    rnd = random.Random(7)
+    alphabet = list("abcXYZ019'-.,!\u00e9 \u00fc") + [
+        "\t", "\n", "\x0b", "\x0c", "\r", "\x1c", "\x1d", "\x1e", "\x1f", "\x85", "\xa0", "\u1680",
+        "\u2000", "\u2005", "\u200a", "\u2028", "\u2029", "\u202f", "\u205f", "\u3000",
+        "\u200b", "\u180e", "\u212a", "\u0130",
+    ]
+    lines = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 40))) for _ in range(300)]
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, value string")
+    got = {r.i: r.t for r in df.select("i", tokenize(F.col("value")).alias("t")).collect()}
+    for i, line in enumerate(lines):
+        assert got[i] == python_tokens(line), repr(line)
