@@ -8,6 +8,8 @@ is an empty field, and an existing path is refused and left unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from martlet.plans import marts as M
 from martlet.sources import tables as T
@@ -24,9 +26,31 @@ def write_mart_csv(mart: DataFrame, path: str) -> None:
     mart.write.mode("errorifexists").option("header", "true").csv(path)
 
 
+EMPTY_MARK = "\u0001"
+"""Stands in for a quoted empty field while reading, so empty text and NULL stay apart."""
+
+
 def read_mart_csv(spark: SparkSession, path: str, schema: str = CUSTOMER_MART_SCHEMA) -> DataFrame:
-    """Read an exported mart back with its header and the mart's column types."""
-    return spark.read.schema(schema).option("header", "true").option("enforceSchema", "false").csv(path)
+    """Read an exported mart back with its header and the mart's column types.
+
+    The writer puts NULL as an empty field and empty text as a quoted ``""``;
+    the reader keeps them apart, so an empty article id (junk in the export)
+    comes back as empty text, not NULL.
+    """
+    raw = (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("enforceSchema", "false")
+        .option("emptyValue", EMPTY_MARK)
+        .csv(path)
+    )
+    cols = [
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType)
+        else F.col(f.name)
+        for f in raw.schema.fields
+    ]
+    return raw.select(*cols)
 
 
 def export_customer_mart(mart: DataFrame, path: str) -> DataFrame:

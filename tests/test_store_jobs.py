@@ -152,3 +152,14 @@ def test_word_count_job_single_file_keeps_order(spark, scratch):
     with open(os.path.join(out, parts[0]), newline="") as fh:
         rows = [(w, int(c)) for w, c in list(csv.reader(fh))[1:]]
     assert rows == [tuple(r) for r in text_jobs.bigram_count_from_tables(spark, data_dir("sf0.001")).collect()]
+
+
+def test_csv_export_keeps_empty_text_apart_from_null(spark, scratch):
+    p, a, m = golden_tables(spark)
+    # Made-up junk row: an empty article id, the only purchase of a new customer.
+    junk = spark.createDataFrame([("2019-08-07", "c8", "", "0.3", 1, "USD", None, None)], p.schema)
+    mart = marts.customer_mart(p.unionByName(junk), a, m, "2019-08-31")
+    back = exports.export_customer_mart(mart, os.path.join(scratch, "m.csv"))
+    rows = {r.customer_id: r for r in back.collect()}
+    assert rows["c8"].most_exp_article_id == "" and rows["c8"].customer_group_by_age is None
+    assert sorted(back.collect()) == sorted(mart.collect())
