@@ -169,8 +169,11 @@ def loyalty_columns(rows: DataFrame, members: DataFrame, level, currency: str) -
     )
 
 
-def customer_months(purchases: DataFrame, *, spread_input: bool = True) -> DataFrame:
-    """Distinct ``(customer_id, part_date)`` pairs with purchases; reads two columns only."""
+def customer_months(purchases: DataFrame, *, spread_input: bool = False) -> DataFrame:
+    """Distinct ``(customer_id, part_date)`` pairs with purchases; reads two columns only.
+
+    The work per row is light, so the input is spread only when asked.
+    """
     rows = spread(purchases) if spread_input else purchases
     return rows.select(
         "customer_id", month_end_col(C.parse_day(F.col("t_dat"))).alias("part_date")
@@ -199,7 +202,7 @@ def loyalty_mart(
     start = max(add_months(m, -(level - 1)), month_end(first_month))
     if start <= m:
         streaks = (
-            streak_window(customer_months(T.months_filter(purchases, start, m), spread_input=False))
+            streak_window(customer_months(T.months_filter(purchases, start, m)))
             .where(F.col("part_date") == F.lit(m))
             .select("customer_id", "loyal_months_nr")
         )
