@@ -123,9 +123,16 @@ def sample_words(labelled: DataFrame) -> DataFrame:
 
 
 def explaining_words(incidence: pd.DataFrame) -> list[str]:
-    """Greedy choice of few words such that every toxic text holds one; most texts first, then by spelling."""
+    """Greedy choice of few words such that every toxic text holds one; most texts first, then by spelling.
+
+    Words at least half as common as the commonest are taken in any case, also
+    where others already explain their texts.
+    """
     holders = {w: set(ids) for w, ids in incidence.groupby("word")["doc_id"]}
-    by_size, chosen, open_texts = sorted(holders, key=lambda w: (-len(holders[w]), w)), [], set(incidence["doc_id"])
+    by_size, open_texts = sorted(holders, key=lambda w: (-len(holders[w]), w)), set(incidence["doc_id"])
+    chosen = [w for w in by_size if 2 * len(holders[w]) >= len(holders[by_size[0]])]
+    open_texts.difference_update(*(holders[w] for w in chosen))
+    by_size = by_size[len(chosen) :]
     while open_texts and by_size:
         best = max(by_size, key=lambda w: len(holders[w] & open_texts))
         if len(holders[best] & open_texts) < 2:
