@@ -21,7 +21,7 @@ an empty table gives an empty result.  Other columns are carried along.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
+from martlet.llm.byte_hashes import GOLDEN, ODD, PartHashes, mixed, slices
 from martlet.llm.components import components
 from martlet.llm.staging import staged, table
 
@@ -38,35 +39,12 @@ BANDS = 24
 ROWS = 5
 PARTNERS = 8
 PERIOD = 4.0
-SLICE = 1 << 20
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-ODD = np.uint64(0x5851F42D4C957F2D)
-ODD_INVERSE = np.uint64(pow(0x5851F42D4C957F2D, -1, 1 << 64))
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit numbers so that all bits depend on all others (splitmix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-BYTE_VALUES = mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * GOLDEN)
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 PLACES = GOLDEN ** np.arange(1, SHINGLE + 1, dtype=np.uint64)
 
 
-def slices(texts: list[str]) -> Iterator[list[bytes]]:
-    """The texts in UTF-8, in groups of about ``SLICE`` bytes that numpy handles at once."""
-    own, size = [], 0
-    for text in texts:
-        own.append((text or "").encode("utf-8", "replace"))
-        size += len(own[-1])
-        if size >= SLICE:
-            yield own
-            own, size = [], 0
-    if own:
-        yield own
+def in_utf8(texts: Iterable[str | None]) -> Iterator[bytes]:
+    return ((text or "").encode("utf-8", "replace") for text in texts)
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -75,11 +53,7 @@ def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     space = IS_SPACE[data]
     inside = np.r_[False, ~space]
     starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & space)
-    # A word's hash is a difference of running sums, shifted back to the word's own start.
-    powers = np.cumprod(np.r_[np.uint64(1), np.full(len(data) - 1, ODD)])
-    sums = np.r_[np.uint64(0), np.cumsum(BYTE_VALUES[data] * powers)]
-    back = np.cumprod(np.r_[np.uint64(1), np.full(len(data) - 1, ODD_INVERSE)])
-    words = mixed((sums[ends] - sums[starts]) * back[starts])
+    words = PartHashes(data)(starts, ends)
     limits = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
     counts = np.diff(limits, prepend=0)
     place, end = np.arange(len(words)), np.repeat(limits, counts)
@@ -134,7 +108,7 @@ def dart_signatures(elements: np.ndarray, counts: np.ndarray, weights: np.ndarra
 def band_keys(texts: pd.Series) -> pd.Series:
     """One hash per band of the signature; none for texts without words."""
     out = []
-    for own in slices(texts):
+    for own in slices(in_utf8(texts)):
         runs, counts = shingles(own)
         rows = dart_signatures(runs, counts).reshape(len(own), BANDS, ROWS)
         keys = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(own), 1), np.uint64)
@@ -148,7 +122,7 @@ def band_keys(texts: pd.Series) -> pd.Series:
 def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     """Exact Jaccard similarity of two texts' runs of words."""
     sets = []
-    for own in slices([text for pair in zip(a, b) for text in pair]):
+    for own in slices(in_utf8(text for pair in zip(a, b) for text in pair)):
         runs, counts = shingles(own)
         sets += map(np.unique, np.split(runs, np.cumsum(counts)[:-1]))
     pairs = ((len(x), len(y), len(np.intersect1d(x, y, assume_unique=True))) for x, y in zip(sets[::2], sets[1::2]))
