@@ -37,8 +37,8 @@ LENGTH = 50
 ANCHOR = 31
 PROBE = 11
 STEP = LENGTH - ANCHOR + 1
-BUCKET_BYTES = 12 << 20
-SHARD_BYTES = 2 << 20
+BUCKET_BYTES = 8 << 20
+SHARD_BYTES = 1 << 20
 NO_ID = int(np.iinfo(np.int64).max)
 SPAN = "doc_id long, tag long, start int, length int, anchor long"
 
@@ -83,7 +83,7 @@ def packed_segments(docs: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(np.int64)
             tags, done = batch["tag"].to_numpy(np.int64), 0
-            for texts in slices(map(bytes, batch["data"]), 2 << 20):
+            for texts in slices(map(bytes, batch["data"])):
                 own = slice(done, done + len(texts))
                 done += len(texts)
                 text, start, length, anchor, content = segments(texts)
