@@ -45,12 +45,12 @@ def parse_price(text: Column, *, required: bool = False) -> Column:
 
 
 def article_key(text: Column) -> Column:
-    """Article id text read as a number when it is 1 to 10 digits, else NULL.
+    """Article id text read as a number when it is all digits, else NULL.
 
     Leading zeros do not matter; junk such as ``n/a`` or empty text gives NULL
     and therefore matches no catalogue row.
     """
-    return F.when(text.rlike(r"^[0-9]{1,10}$"), text.cast("bigint"))
+    return F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
 
 
 def _parsed_rates(rates_text: Column) -> Column:
@@ -81,20 +81,17 @@ RATE_NUMBER = r"[+-]?[0-9]*\.?[0-9]+(?:[eE][+-]?[0-9]+)?"
 """A JSON number as written in the rate dictionaries."""
 
 
-def exchange_rate(rates_text: Column, target: Column | str) -> Column:
+def exchange_rate(rates_text: Column, target: str) -> Column:
     """Rate into ``target`` read from the row's own rate text; NULL when absent.
 
     Only the one needed entry is read: the first ``'KEY': number`` in the
     upper-cased text, with either quote style, any spacing and an optionally
     quoted number, so a repeated key gives its first value, as in
-    ``rate_map``.  This skips building a whole map per row.  A target given
-    as a column (one per row) is looked up in the parsed map instead, so the
-    pattern stays a constant compiled once.
+    ``rate_map``.  This skips building a whole map per row.  The value must be
+    a number as a whole: ``'1,1'`` or ``1.2.3`` is no rate.
     """
-    if not isinstance(target, str):
-        return F.try_element_at(_parsed_rates(rates_text), target)
-    pattern = f"[\"']{_regex_quote(target.upper())}[\"']\\s*:\\s*[\"']?({RATE_NUMBER})"
-    found = F.regexp_extract(F.upper(rates_text), pattern, 1)
+    pattern = f"[\"']{_regex_quote(target.upper())}[\"']\\s*:\\s*([\"']?)({RATE_NUMBER})\\1\\s*[,}}]"
+    found = F.regexp_extract(F.upper(rates_text), pattern, 2)
     return F.nullif(found, F.lit("")).cast(RATE_TYPE)
 
 
@@ -102,15 +99,15 @@ def _regex_quote(text: str) -> str:
     return "".join("\\" + c if not c.isalnum() else c for c in text)
 
 
-def convert_price(price: Column, currency: Column, rates_text: Column, target: Column | str) -> Column:
+def convert_price(price: Column, currency: Column, rates_text: Column, target: str) -> Column:
     """Price in ``target`` currency as ``decimal(28,17)``.
 
     A row already in the target currency keeps its price and never reads its
     rates.  Otherwise the price is multiplied by the row's rate into the target
     (rounded half up to 17 decimals); a missing rate fails the query.
     """
-    target_col = F.upper(F.lit(target)) if isinstance(target, str) else target
-    rate = exchange_rate(rates_text, target.upper() if isinstance(target, str) else target)
+    target_col = F.lit(target.upper())
+    rate = exchange_rate(rates_text, target)
     needed = F.coalesce(
         rate,
         F.raise_error(
@@ -120,6 +117,20 @@ def convert_price(price: Column, currency: Column, rates_text: Column, target: C
     return F.when(currency == target_col, price).otherwise(price * needed).cast(CONVERTED_PRICE_TYPE)
 
 
+def priced_in(targets: list[str], wanted: Column | None = None) -> Column:
+    """A purchase's price in each target currency, as an array of ``dm_currency, dm_price``.
+
+    Computed once per row before any join, so that the rate text need not travel.
+    With ``wanted``, an array of currencies, only those are converted.
+    """
+    prices = []
+    for target in map(str.upper, targets):
+        price = convert_price(F.col("price"), F.col("currency"), F.col("current_exchange_rate"), target)
+        pair = F.struct(F.lit(target).alias("dm_currency"), price.alias("dm_price"))
+        prices.append(pair if wanted is None else F.when(F.array_contains(wanted, target), pair))
+    return F.array_compact(F.array(*prices))
+
+
 def age_group(age: Column) -> Column:
     """``S`` for a missing age or under 23, ``R`` over 59, otherwise ``A``."""
     return F.when(age.isNull() | (age < 23), "S").when(age > 59, "R").otherwise("A")

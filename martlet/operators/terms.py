@@ -1,15 +1,13 @@
 """Term statistics over token streams: exact counts, order, top-k and sketches.
 
 Exact counts are one ``groupBy(word)`` with map-side partial aggregation.  The
-sketches bound what leaves each task: HyperLogLog++ registers for distinct
-counts, and for heavy hitters only the words that are frequent inside a task.
+sketch for distinct words bounds what leaves each task to its registers.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from fractions import Fraction
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,55 +54,19 @@ def approx_distinct_terms(
     return per_bucket.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("double").alias("distinct_words"))
 
 
-HEAVY_SCHEMA = "word string, weight double"
+def heavy_hitters(terms: DataFrame, share: float = 0.001) -> DataFrame:
+    """Words making up at least ``share`` of all occurrences, with their exact counts.
 
-
-def _local_heavy(slack: float):
-    """Per-task summary: words above ``slack`` of the task's tokens, plus the task's total.
-
-    Emits ``(word, count - slack * n)`` for each such word and ``(NULL, n)``
-    once, where ``n`` is the number of tokens the task saw.
+    Counts are written once to the shared checkpoint folder, so the terms are
+    read once for both the counts and their total.
     """
-
-    def run(batches):
-        counts: Counter = Counter()
-        total = 0
-        for batch in batches:
-            words = batch["word"]
-            total += len(words)
-            counts.update(words.value_counts().to_dict())
-        floor = slack * total
-        kept = [(w, float(c) - floor) for w, c in counts.items() if c > floor]
-        yield pd.DataFrame({"word": [w for w, _ in kept] + [None], "weight": [v for _, v in kept] + [float(total)]})
-
-    return run
-
-
-def heavy_hitters(terms: DataFrame, share: float = 0.001, slack: float = 0.0002) -> DataFrame:
-    """Words making up at least ``share`` of all occurrences, with over-estimated counts.
-
-    Each task keeps only the words above ``slack`` of its own tokens (at most
-    ``1/slack`` of them), so the shuffle is bounded per task whatever the
-    vocabulary.  A word's estimate is its counted occurrences plus ``slack``
-    times the tokens of the tasks that dropped it, which lies between its true
-    count ``c`` and ``c + slack * N``.  Every word with ``c >= share * N`` is
-    reported and none with ``c < (share - slack) * N``.
-
-    The merged summaries (bounded by ``1/slack`` rows per task) are
-    checkpointed to the shared checkpoint folder, so the tokens are read and
-    summarised once; the total ``N`` is then a single number.
-    """
-    if not 0 < slack < share:
-        raise ValueError("need 0 < slack < share")
     shared_folder(terms.sparkSession)
-    summaries = terms.select("word").mapInPandas(_local_heavy(slack), HEAVY_SCHEMA)
-    merged = summaries.groupBy("word").agg(F.sum("weight").alias("weight")).checkpoint()
-    total = merged.where(F.col("word").isNull()).first()
-    n = total.weight if total is not None else 0.0
-    estimate = F.col("weight") + F.lit(slack * n)
-    return merged.where(F.col("word").isNotNull() & (estimate >= F.lit(share * n))).select(
-        "word", F.floor(estimate + F.lit(1e-9)).cast("bigint").alias("count")
-    )
+    counts = term_frequency(terms).checkpoint()
+    exact = Fraction(str(share))
+    total = F.broadcast(counts.agg(F.sum("count").cast("decimal(38,0)").alias("_total")))
+    # Whole numbers on both sides: no rounding decides about a word.
+    enough = F.col("count").cast("decimal(20,0)") * exact.denominator >= F.col("_total") * exact.numerator
+    return counts.crossJoin(total).where(enough).select("word", "count")
 
 
 def merge_counts(stored: DataFrame, delta: DataFrame) -> DataFrame:

@@ -32,12 +32,9 @@ from martlet.operators.joins import join_articles, join_customers, join_previous
 from martlet.operators.streaks import streak_step
 from martlet.plans import marts as M
 from martlet.sources import tables as T
-from martlet.sources.paths import shared_folder
-from martlet.sources.store import MartStore
+from martlet.sources.paths import fresh_folder, shared_folder
+from martlet.sources.store import LOYALTY_STORE_SCHEMA, MartStore
 
-BROADCAST_INDEX_LIMIT = 100_000
-"""Largest stored-month index (one row per mart, currency and month) that is broadcast."""
-INDEX_SCHEMA = "mart string, dm_currency string, part_date date, written_at timestamp_ntz"
 
 
 # --- choosing months -------------------------------------------------------------------------------
@@ -52,7 +49,10 @@ def currency_build_months(stored: set[dt.date], month, first_month=FIRST_MONTH)
 
 @dataclass(frozen=True)
 class LoyaltyPlan:
-    """Months a loyalty run builds (oldest first) with their levels, and the seed month."""
+    """Months a loyalty run builds (oldest first) with their levels, and the seed month.
+
+    A month before the first one builds nothing.
+    """
 
     months: list[dt.date]
     levels: list[int]
@@ -82,7 +82,6 @@ def loyalty_build_plan(stored: set[dt.date], month, level: int, first_month=FIRS
         oldest = add_months(seed, 1)
     else:
         oldest = max(add_months(m, -(level - 1)), first)
-        oldest = min(oldest, m)
     months, d = [], oldest
     while d <= m:
         months.append(d)
@@ -147,12 +146,10 @@ def currency_marts_for_pairs(
         *[x for m, curs in sorted(by_month.items()) for x in (F.lit(m), F.array(*[F.lit(c) for c in sorted(set(curs))]))]
     )
     typed = A.label_month(T.typed_purchases(T.months_in(purchases, by_month)))
-    typed = join_articles(typed, T.article_dimension(articles))
-    rows = typed.withColumn("dm_currency", F.explode(F.element_at(targets, F.col("part_date"))))
-    rows = rows.withColumn(
-        "dm_price",
-        C.convert_price(F.col("price"), F.col("currency"), F.col("current_exchange_rate"), F.col("dm_currency")),
-    )
+    currencies = sorted({c for asked in by_month.values() for c in asked})
+    typed = typed.withColumn("prices", C.priced_in(currencies, F.element_at(targets, F.col("part_date"))))
+    typed = typed.drop("price", "currency", "current_exchange_rate")
+    rows = join_articles(typed, T.article_dimension(articles)).select("*", F.inline("prices")).drop("prices")
     per_customer = rows.groupBy("dm_currency", *A.KEYS).agg(
         A.transaction_amount(), A.most_exp_article_id(), A.number_of_articles(), A.number_of_product_groups()
     )
@@ -182,6 +179,8 @@ def backfill_loyalty_mart(
     currency: str,
 ) -> DataFrame:
     """Rows of every month of a loyalty plan; ``seed_rows`` are the seed month's stored streaks."""
+    if not plan.months:
+        return purchases.sparkSession.createDataFrame([], LOYALTY_STORE_SCHEMA).select(*M.LOYALTY_MART_COLUMNS)
     return M.loyalty_months(
         purchases,
         articles,
@@ -210,25 +209,21 @@ def stored_month_index(mart_store: DataFrame) -> DataFrame:
     )
 
 
+def all_months(mart_store: DataFrame) -> list[dt.date]:
+    """The different month labels of an index, in order."""
+    return sorted(r.part_date for r in mart_store.select("part_date").distinct().collect())
+
+
 def stale_stored_months(mart_store: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per stored month: purchases of that month loaded after the month was written.
 
     The index has one row per mart, currency and month, a size bounded by the
-    calendar.  Up to ``BROADCAST_INDEX_LIMIT`` entries it is brought to the
-    driver once: its months become literal scan bounds and it is broadcast to
-    the purchase rows, which are counted without a shuffle of their own.  A
-    larger index stays distributed and is joined by month.
+    calendar, and is broadcast to the purchase rows, which are counted without a
+    shuffle of their own.  Its months become literal bounds of the scan.
     """
-    spark = mart_store.sparkSession
-    index = stored_month_index(mart_store).select("mart", "dm_currency", "part_date", "written_at")
-    entries = index.limit(BROADCAST_INDEX_LIMIT + 1).collect()
     keys = ["mart", "dm_currency", "part_date"]
-    if len(entries) <= BROADCAST_INDEX_LIMIT:
-        index = F.broadcast(spark.createDataFrame(entries, INDEX_SCHEMA))
-        loads = T.months_in(purchases, sorted({r.part_date for r in entries}))
-    else:
-        loads = purchases
-    loads = loads.select(month_end_col(C.parse_day(F.col("t_dat"))).alias("part_date"), "loaded_at")
+    index = F.broadcast(stored_month_index(mart_store).select(*keys, "written_at"))
+    loads = T.months_in(purchases, all_months(mart_store)).select(month_end_col(C.parse_day(F.col("t_dat"))).alias("part_date"), "loaded_at")
     late = (
         loads.join(index, "part_date")
         .where(F.col("loaded_at") > F.col("written_at"))
@@ -252,13 +247,8 @@ def stored_month_drift(mart_store: DataFrame, purchases: DataFrame) -> DataFrame
     """
     keys = ["mart", "dm_currency", "part_date"]
     stored = mart_store.select(*keys, "customer_id").distinct().withColumn("_stored", F.lit(True))
-    entries = stored.select(*keys).distinct()
-    listed = entries.limit(BROADCAST_INDEX_LIMIT + 1).collect()
-    if len(listed) <= BROADCAST_INDEX_LIMIT:
-        entries = F.broadcast(mart_store.sparkSession.createDataFrame(listed, "mart string, dm_currency string, part_date date"))
-        bought = T.months_in(purchases, sorted({r.part_date for r in listed}))
-    else:
-        bought = purchases
+    entries = F.broadcast(mart_store.select(*keys).distinct())
+    bought = T.months_in(purchases, all_months(mart_store))
     buyers = M.customer_months(bought).join(entries, "part_date").withColumn("_current", F.lit(True))
     both = stored.join(buyers, keys + ["customer_id"], "full_outer")
     return both.groupBy(*keys).agg(
@@ -298,6 +288,19 @@ def currency_store_refresh(
 # --- jobs that write the store -------------------------------------------------------------------
 
 
+def write_in_order(store: MartStore, rows: DataFrame, months: list[tuple[str, dt.date]]) -> None:
+    """Replace ``(currency, month)`` partitions one by one, oldest first.
+
+    The rows are built once and kept in the shared folder meanwhile.  A run that
+    stops leaves whole months, and none later than one it did not write.
+    """
+    path = fresh_folder(store.spark, "built-months")
+    rows.write.partitionBy("dm_currency", "part_date").parquet(path)
+    built = store.spark.read.schema(rows.schema).parquet(path)
+    for currency, month in sorted(months, key=lambda m: (m[1], m[0])):
+        replace_month(store, built, currency, month)
+
+
 def run_currency_mart_job(
     purchases: DataFrame,
     articles: DataFrame,
@@ -315,7 +318,7 @@ def run_currency_mart_job(
     m, cur = month_end(month), currency.upper()
     stored = store.stored_months(cur, add_months(m, -2), add_months(m, -1))
     months = currency_build_months(stored, m, first_month)
-    store.write(currency_mart_for_months(purchases, articles, members, months, cur))
+    write_in_order(store, currency_mart_for_months(purchases, articles, members, months, cur), [(cur, d) for d in months])
     return read_months(store, cur, months, M.CURRENCY_MART_COLUMNS)
 
 
@@ -343,7 +346,8 @@ def run_loyalty_mart_job(
     if plan.seed is not None:
         shared_folder(store.spark)
         seed_rows = store.month(cur, plan.seed).select("customer_id", "loyal_months_nr").checkpoint()
-    store.write(backfill_loyalty_mart(purchases, articles, members, plan, seed_rows, cur))
+    rows = backfill_loyalty_mart(purchases, articles, members, plan, seed_rows, cur)
+    write_in_order(store, rows, [(cur, d) for d in plan.months])
     return read_months(store, cur, plan.months, M.LOYALTY_MART_COLUMNS)
 
 
@@ -356,15 +360,9 @@ def refresh_currency_store(
     left untouched.  Returns the ``(currency, month)`` pairs rebuilt.
     """
     index = store.month_index().select(F.lit("currency").alias("mart"), "dm_currency", "part_date", "written_at")
-    entries = index.limit(BROADCAST_INDEX_LIMIT + 1).collect()
-    if not entries:
-        return []
-    as_store = store.spark.createDataFrame(
-        [(r.mart, r.dm_currency, r.part_date, None, None, r.written_at) for r in entries], T.MART_STORE_SCHEMA
-    )
-    pairs = stale_currency_pairs(as_store, purchases)
+    pairs = stale_currency_pairs(index, purchases)
     if pairs:
-        store.write(currency_marts_for_pairs(purchases, articles, members, pairs))
+        write_in_order(store, currency_marts_for_pairs(purchases, articles, members, pairs), pairs)
     return pairs
 
 
@@ -377,9 +375,10 @@ def read_months(store: MartStore, currency: str, months, columns) -> DataFrame:
     )
 
 
-def replace_month(store: MartStore, rows: DataFrame) -> None:
-    """Write fresh mart rows over their months' partitions; other months stay as they are."""
-    store.write(rows)
+def replace_month(store: MartStore, rows: DataFrame, currency: str, month) -> None:
+    """Write one month's rows over what is stored for it, also if there are none; other months stay as they are."""
+    own = (F.col("dm_currency") == currency.upper()) & (F.col("part_date") == F.lit(month_end(month)))
+    store.write_month(rows.where(own), currency, month)
 
 
 # --- the runs over one data folder ---------------------------------------------------------------

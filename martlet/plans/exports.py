@@ -21,9 +21,13 @@ CUSTOMER_MART_SCHEMA = (
 )
 
 
+FAITHFUL = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+"""Options under which text with white space, quotes and line ends reads back as it was."""
+
+
 def write_mart_csv(mart: DataFrame, path: str) -> None:
     """Write with a header; fail without writing when ``path`` exists."""
-    mart.write.mode("errorifexists").option("header", "true").csv(path)
+    mart.write.mode("errorifexists").options(header=True, **FAITHFUL).csv(path)
 
 
 EMPTY_MARK = "\u0001"
@@ -41,7 +45,7 @@ def read_mart_csv(spark: SparkSession, path: str, schema: str = CUSTOMER_MART_SC
         spark.read.schema(schema)
         .option("header", "true")
         .option("enforceSchema", "false")
-        .option("emptyValue", EMPTY_MARK)
+        .options(emptyValue=EMPTY_MARK, multiLine=True, **FAITHFUL)
         .csv(path)
     )
     cols = [
@@ -59,6 +63,23 @@ def export_customer_mart(mart: DataFrame, path: str) -> DataFrame:
     return read_mart_csv(mart.sparkSession, path)
 
 
+def read_by_position(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A CSV export with a header line, its columns typed by position; header names play no part."""
+    reader = spark.read.schema(schema).options(header=True, enforceSchema=True, multiLine=True, mode="FAILFAST", **FAITHFUL)
+    return reader.csv(path)
+
+
+def customer_mart_from_exports(spark: SparkSession, purchases: str, articles: str, members: str, month) -> DataFrame:
+    """One month's customer mart from the shop's CSV exports, which carry neither currencies nor rates."""
+    sales = spark.read.options(header=True, multiLine=True, nullValue="\u0000", emptyValue="", **FAITHFUL).csv(purchases)
+    return M.customer_mart(
+        T.positional_purchases(sales),
+        read_by_position(spark, articles, T.ARTICLES_SCHEMA),
+        read_by_position(spark, members, T.MEMBERS_SCHEMA),
+        month,
+    )
+
+
 def basic_mart_job(purchases: DataFrame, articles: DataFrame, members: DataFrame, month, output: str) -> DataFrame:
     """Monthly plain mart run: one month's customer mart exported as CSV to ``output``."""
     return export_customer_mart(M.customer_mart(purchases, articles, members, month), output)

@@ -25,7 +25,6 @@ from martlet.operators import aggregate as A
 from martlet.operators.joins import join_articles, join_customers
 from martlet.operators.streaks import streak_window
 from martlet.sources import tables as T
-from martlet.sources.spread import spread
 
 CUSTOMER_MART_COLUMNS = [
     "part_date",
@@ -76,7 +75,7 @@ def priced_rows(
 
     ``purchases`` should already carry its month filter so the bounds reach the scan.
     """
-    typed = T.typed_purchases(purchases, spread_input=part_date is None)
+    typed = T.typed_purchases(purchases)
     rows = A.with_dm_price(A.label_month(typed, part_date), target)
     if groups:
         rows = join_articles(rows, T.article_dimension(articles))
@@ -135,18 +134,15 @@ def currency_mart_all_targets(
 ) -> DataFrame:
     """One month's currency mart in each target currency from a single scan.
 
-    Each purchase row is paired with every target (a fixed, short list) before
-    one aggregate keyed by ``(dm_currency, customer_id)``.
+    Each purchase row gets its price in every target (a fixed, short list)
+    before the article join and is multiplied after it, for one aggregate keyed
+    by ``(dm_currency, customer_id)``.
     """
     m = month_end(month)
-    targets = F.array(*[F.lit(c.upper()) for c in currencies])
-    typed = T.typed_purchases(T.month_filter(purchases, m), spread_input=False)
+    typed = T.typed_purchases(T.month_filter(purchases, m))
+    typed = typed.withColumn("prices", C.priced_in(list(currencies))).drop("price", "currency", "current_exchange_rate")
     typed = join_articles(typed, T.article_dimension(articles))
-    rows = typed.withColumn("dm_currency", F.explode(targets))
-    rows = rows.withColumn(
-        "dm_price",
-        C.convert_price(F.col("price"), F.col("currency"), F.col("current_exchange_rate"), F.col("dm_currency")),
-    )
+    rows = typed.select("*", F.inline("prices")).drop("prices")
     per_customer = rows.groupBy("dm_currency", "customer_id").agg(
         A.transaction_amount(), A.most_exp_article_id(), A.number_of_articles(), A.number_of_product_groups()
     )
@@ -169,13 +165,9 @@ def loyalty_columns(rows: DataFrame, members: DataFrame, level, currency: str) -
     )
 
 
-def customer_months(purchases: DataFrame, *, spread_input: bool = False) -> DataFrame:
-    """Distinct ``(customer_id, part_date)`` pairs with purchases; reads two columns only.
-
-    The work per row is light, so the input is spread only when asked.
-    """
-    rows = spread(purchases) if spread_input else purchases
-    return rows.select(
+def customer_months(purchases: DataFrame) -> DataFrame:
+    """Distinct ``(customer_id, part_date)`` pairs with purchases; reads two columns only."""
+    return purchases.select(
         "customer_id", month_end_col(C.parse_day(F.col("t_dat"))).alias("part_date")
     ).distinct()
 

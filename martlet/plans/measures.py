@@ -74,7 +74,7 @@ def month_customers(purchases: DataFrame, members: DataFrame, month) -> DataFram
 
 def mart_inputs(purchases: DataFrame, month) -> DataFrame:
     """The purchase columns the marts use, typed, for one month: day, customer, article, price, currency, rates."""
-    return T.typed_purchases(T.month_filter(purchases, month), spread_input=False).select(
+    return T.typed_purchases(T.month_filter(purchases, month)).select(
         "t_dat", "customer_id", "article_id", "article_key", "price", "currency", "current_exchange_rate"
     )
 

@@ -19,7 +19,6 @@ from martlet.functions.text import adjacent_pairs, bigrams, pair_text, tokenize
 from martlet.operators import terms as TM
 from martlet.sources import tables as T
 from martlet.sources.paths import fresh_folder
-from martlet.sources.spread import spread
 from martlet.sources.text import file_lines, folder_files, nonempty_lines, text_lines
 
 COUNT_SCHEMA = "word string, count bigint"
@@ -27,7 +26,7 @@ COUNT_SCHEMA = "word string, count bigint"
 
 def file_words(files: DataFrame) -> DataFrame:
     """One ``word`` row per token occurrence of every file."""
-    return spread(files).select(F.explode(tokenize(F.col("content"))).alias("word"))
+    return files.select(F.explode(tokenize(F.col("content"))).alias("word"))
 
 
 def line_tokens(lines: DataFrame) -> DataFrame:
@@ -153,11 +152,9 @@ def approx_distinct_words_from_tables(spark: SparkSession, root: str, folder="co
     return TM.approx_distinct_terms(file_words(folder_files(T.Tables(spark, root).text_files, folder)))
 
 
-def heavy_hitter_words_from_tables(
-    spark: SparkSession, root: str, folder="corpus/", share=0.001, slack=0.0002
-) -> DataFrame:
+def heavy_hitter_words_from_tables(spark: SparkSession, root: str, folder="corpus/", share=0.001) -> DataFrame:
     words = file_words(folder_files(T.Tables(spark, root).text_files, folder))
-    return TM.heavy_hitters(words, share, slack)
+    return TM.heavy_hitters(words, share)
 
 
 def incremental_word_count_from_tables(

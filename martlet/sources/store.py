@@ -96,6 +96,12 @@ class MartStore:
             F.max("_mtime").cast("timestamp_ntz").alias("written_at"),
         )
 
+    def write_month(self, rows: DataFrame, currency: str, part_date) -> None:
+        """Replace one month of one currency by ``rows``, of which there may be none."""
+        columns = [f.split(" ")[0] for f in self.schema.split(", ")]
+        folder = f"{self.root}/dm_currency={currency.upper()}/part_date={month_end(part_date).isoformat()}"
+        rows.select(*(c for c in columns if c not in PARTITION_COLUMNS)).write.mode("overwrite").parquet(folder)
+
     def write(self, rows: DataFrame) -> None:
         """Replace the partitions present in ``rows``; leave every other partition as it is."""
         columns = [f.split(" ")[0] for f in self.schema.split(", ")]

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from martlet.functions import columns as C
 from martlet.functions.months import month_end, month_start
-from martlet.sources.spread import spread
 
 PURCHASES_SCHEMA = (
     "t_dat string, customer_id string, article_id string, price string, sales_channel_id int, "
@@ -153,25 +152,21 @@ def since_filter(purchases: DataFrame, first: str | dt.date) -> DataFrame:
     return purchases.where(F.col("t_dat") >= month_start(first).isoformat())
 
 
-def typed_purchases(purchases: DataFrame, *, spread_input: bool = True) -> DataFrame:
+def typed_purchases(purchases: DataFrame) -> DataFrame:
     """Purchases with a date, an exact decimal price and a numeric article key.
 
     Keeps the original id text and the raw rate text, which is parsed only for
-    the rows that need a conversion.  With ``spread_input``, an input read in
-    far fewer splits than the cluster has slots is spread first (see ``spread``);
-    callers that keep only one month turn it off, as so few rows do not pay for
-    the extra exchange.
+    the rows that need a conversion.  Currency, rates and load time are passed on
+    where the input has them; a plain sales export has none.
     """
-    rows = spread(purchases) if spread_input else purchases
-    return rows.select(
+    optional = [c for c in ("currency", "current_exchange_rate", "loaded_at") if c in purchases.columns]
+    return purchases.select(
         C.parse_day(F.col("t_dat")).alias("t_dat"),
         "customer_id",
         "article_id",
         C.article_key(F.col("article_id")).alias("article_key"),
         C.parse_price(F.col("price"), required=True).alias("price"),
-        "currency",
-        "current_exchange_rate",
-        "loaded_at",
+        *optional,
     )
 
 
@@ -185,7 +180,8 @@ def purchase_scan(purchases: DataFrame) -> DataFrame:
         "t_dat",
         "customer_id",
         "article_id",
-        "article_key",
+        # A typed scan takes ids of the export's own length only.
+        F.when(F.length("article_id") <= 10, F.col("article_key")).alias("article_key"),
         "price",
         "currency",
         C.checked_rate_map(F.col("current_exchange_rate")).alias("rates"),

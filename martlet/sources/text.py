@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.text import split_lines
-from martlet.sources.spread import spread
 
 
 def folder_files(text_files: DataFrame, folder: str = "corpus/") -> DataFrame:
     """Rows of files directly inside ``folder`` that are not hidden."""
     prefix = folder if folder.endswith("/") else folder + "/"
     pattern = "^" + re.escape(prefix) + r"[^/_.][^/]*$"
-    return text_files.where(F.col("path").rlike(pattern))
+    # The plain prefix reaches the scan, the pattern does not.
+    return text_files.where(F.col("path").startswith(prefix) & F.col("path").rlike(pattern))
 
 
 def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,9 +37,18 @@ def read_text_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines (``value``) of a folder's files, whatever their size.
+
+    Reads the same files as ``read_text_folder``, but line by line: a large file
+    is split between tasks and no file has to fit in one row.
+    """
+    return spark.read.option("recursiveFileLookup", "false").text(folder)
+
+
 def file_lines(files: DataFrame) -> DataFrame:
     """One row per line of every file: ``path, line_no`` (1-based) and the line text as ``value``."""
-    return spread(files).select("path", F.posexplode(split_lines(F.col("content"))).alias("pos", "value")).select(
+    return files.select("path", F.posexplode(split_lines(F.col("content"))).alias("pos", "value")).select(
         "path", (F.col("pos") + 1).cast("bigint").alias("line_no"), "value"
     )
 

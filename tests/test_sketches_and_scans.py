@@ -24,28 +24,20 @@ def test_approx_distinct_within_two_percent(spark, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_heavy_hitters_bounds(spark, scale):
-    s, e = 0.001, 0.0002
+def test_heavy_hitters_are_exact(spark, scale):
     words = text_jobs.file_words(folder_files(T.Tables(spark, data_dir(scale)).text_files))
     exact = {r.word: r["count"] for r in TM.term_frequency(words).collect()}
     n = sum(exact.values())
-    got = {r.word: r["count"] for r in TM.heavy_hitters(words.repartition(5), s, e).collect()}
-    for w, c in exact.items():
-        if c >= s * n:
-            assert w in got, w
-        if c < (s - e) * n:
-            assert w not in got, w
-    for w, est in got.items():
-        assert exact[w] <= est <= exact[w] + e * n, w
-
-
-def test_heavy_hitters_on_skewed_made_up_words(spark):
-    # Made-up stream: one word is a third of all tokens, the rest spread thin.
-    rows = [("hot",)] * 3000 + [(f"w{i % 4000}",) for i in range(6000)]
-    words = spark.createDataFrame(rows, "word string").repartition(7)
-    got = {r.word: r["count"] for r in TM.heavy_hitters(words, 0.001, 0.0002).collect()}
-    assert "hot" in got and 3000 <= got["hot"] <= 3000 + 0.0002 * 9000
-    assert all(w == "hot" or 1 <= c for w, c in got.items())
+    got = {r.word: r["count"] for r in TM.heavy_hitters(words.repartition(5), 0.001).collect()}
+    assert got == {w: c for w, c in exact.items() if 1000 * c >= n}
+
+
+def test_heavy_hitters_of_skewed_made_up_words(spark):
+    # Made-up stream: one word is a third of all tokens, another exactly at the share.
+    rows = [("hot",)] * 3000 + [("edge",)] * 9 + [(f"w{i}",) for i in range(5991)]
+    df = TM.heavy_hitters(spark.createDataFrame(rows, "word string").repartition(7), 0.001)
+    assert {r.word: r["count"] for r in df.collect()} == {"hot": 3000, "edge": 9}
+    assert "Python" not in df._jdf.queryExecution().toString()
 
 
 def test_incremental_merge_equals_recount(spark):

@@ -79,7 +79,7 @@ def test_month_overwrite_removes_customers_absent_from_fresh_rows(spark, scratch
     fake = marts.loyalty_mart(p, a, m, "2019-08-31", "USD", 3).withColumn("customer_id", F.concat(F.lit("old-"), "customer_id"))
     store.write(fake)
     store.write(marts.loyalty_mart(p, a, m, "2019-06-30", "USD", 3))
-    backfill.replace_month(store, marts.loyalty_mart(p, a, m, "2019-08-31", "USD", 3))
+    backfill.replace_month(store, marts.loyalty_mart(p, a, m, "2019-08-31", "USD", 3), "USD", "2019-08-31")
     aug = {r.customer_id for r in store.month("USD", AUG).collect()}
     assert aug == {"c1", "c2", "c3", "c4", "c5", "c9"}
     assert store.month("USD", JUN).count() == 3
