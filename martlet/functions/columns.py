@@ -84,15 +84,16 @@ RATE_NUMBER = r"[+-]?[0-9]*\.?[0-9]+(?:[eE][+-]?[0-9]+)?"
 def exchange_rate(rates_text: Column, target: str) -> Column:
     """Rate into ``target`` read from the row's own rate text; NULL when absent.
 
-    Only the one needed entry is read: the first ``'KEY': number`` in the
-    upper-cased text, with either quote style, any spacing and an optionally
+    Only the one needed entry is read: the value after the first ``'KEY':`` in
+    the upper-cased text, with either quote style, any spacing and an optionally
     quoted number, so a repeated key gives its first value, as in
     ``rate_map``.  This skips building a whole map per row.  The value must be
     a number as a whole: ``'1,1'`` or ``1.2.3`` is no rate.
     """
-    pattern = f"[\"']{_regex_quote(target.upper())}[\"']\\s*:\\s*([\"']?)({RATE_NUMBER})\\1\\s*[,}}]"
-    found = F.regexp_extract(F.upper(rates_text), pattern, 2)
-    return F.nullif(found, F.lit("")).cast(RATE_TYPE)
+    entry = f"[\"']{_regex_quote(target.upper())}[\"']\\s*:\\s*(\"[^\"]*\"|'[^']*'|[^,}}]*)\\s*[,}}]"
+    value = F.regexp_extract(F.upper(rates_text), entry, 1)
+    number = F.regexp_extract(value, f"^([\"']?)({RATE_NUMBER})\\1\\s*\\z", 2)
+    return F.nullif(number, F.lit("")).try_cast(RATE_TYPE)
 
 
 def _regex_quote(text: str) -> str:

@@ -29,7 +29,7 @@ from martlet.functions import columns as C
 from martlet.functions.months import add_months, month_end, month_end_col
 from martlet.operators import aggregate as A
 from martlet.operators.joins import join_articles, join_customers, join_previous_month
-from martlet.operators.streaks import streak_step
+from martlet.operators.streaks import streak_step, streak_window
 from martlet.plans import marts as M
 from martlet.sources import tables as T
 from martlet.sources.paths import fresh_folder, shared_folder
@@ -128,10 +128,10 @@ def currency_mart_for_months(
     )
 
 
-def currency_marts_for_pairs(
-    purchases: DataFrame, articles: DataFrame, members: DataFrame, pairs: list[tuple[str, dt.date]]
+def measures_for_pairs(
+    purchases: DataFrame, articles: DataFrame, pairs: list[tuple[str, dt.date]], *, favourite_group: bool = False
 ) -> DataFrame:
-    """Currency mart rows for several ``(currency, month)`` pairs from one scan.
+    """Mart measures per customer for several ``(currency, month)`` pairs, at least one, from one scan.
 
     Each purchase row is paired with the currencies asked for its month (a
     literal map from month to currencies), then one aggregate keyed by
@@ -140,8 +140,6 @@ def currency_marts_for_pairs(
     by_month: dict[dt.date, list[str]] = {}
     for cur, m in pairs:
         by_month.setdefault(month_end(m), []).append(cur.upper())
-    if not by_month:
-        return purchases.sparkSession.createDataFrame([], M.CURRENCY_MART_SCHEMA)
     targets = F.create_map(
         *[x for m, curs in sorted(by_month.items()) for x in (F.lit(m), F.array(*[F.lit(c) for c in sorted(set(curs))]))]
     )
@@ -150,12 +148,44 @@ def currency_marts_for_pairs(
     typed = typed.withColumn("prices", C.priced_in(currencies, F.element_at(targets, F.col("part_date"))))
     typed = typed.drop("price", "currency", "current_exchange_rate")
     rows = join_articles(typed, T.article_dimension(articles)).select("*", F.inline("prices")).drop("prices")
-    per_customer = rows.groupBy("dm_currency", *A.KEYS).agg(
-        A.transaction_amount(), A.most_exp_article_id(), A.number_of_articles(), A.number_of_product_groups()
-    )
+    measures = [A.transaction_amount(), A.most_exp_article_id(), A.number_of_articles(), A.number_of_product_groups()]
+    if favourite_group:
+        measures.append(A.most_freq_product_group_name())
+    return rows.groupBy("dm_currency", *A.KEYS).agg(*measures)
+
+
+def currency_marts_for_pairs(
+    purchases: DataFrame, articles: DataFrame, members: DataFrame, pairs: list[tuple[str, dt.date]]
+) -> DataFrame:
+    """Currency mart rows for several ``(currency, month)`` pairs from one scan."""
+    if not pairs:
+        return purchases.sparkSession.createDataFrame([], M.CURRENCY_MART_SCHEMA)
+    per_customer = measures_for_pairs(purchases, articles, pairs)
     return join_customers(per_customer, T.member_dimension(members)).select(*M.CURRENCY_MART_COLUMNS)
 
 
+def loyalty_marts_for_pairs(
+    purchases: DataFrame,
+    articles: DataFrame,
+    members: DataFrame,
+    pairs: list[tuple[str, dt.date]],
+    level: int,
+    first_month=FIRST_MONTH,
+) -> DataFrame:
+    """Loyalty mart rows for several ``(currency, month)`` pairs with true streaks from ``first_month`` on.
+
+    Only the asked months are priced and aggregated; the streaks read two
+    columns of the months before them.
+    """
+    pairs = [(cur, m) for cur, m in pairs if m >= month_end(first_month)]
+    if not pairs:
+        return purchases.sparkSession.createDataFrame([], LOYALTY_STORE_SCHEMA).select(*M.LOYALTY_MART_COLUMNS)
+    per_customer = measures_for_pairs(purchases, articles, pairs, favourite_group=True)
+    history = T.months_filter(purchases, first_month, max(m for _, m in pairs))
+    rows = per_customer.join(streak_window(M.customer_months(history)), A.KEYS)
+    return M.loyalty_columns(rows, members, M.check_level(level), F.col("dm_currency"))
+
+
 def backfill_currency_mart(
     purchases: DataFrame,
     articles: DataFrame,
@@ -285,18 +315,54 @@ def currency_store_refresh(
     return kept.unionByName(rebuilt)
 
 
+def outdated_loyalty_pairs(mart_store: DataFrame, purchases: DataFrame) -> list[tuple[str, dt.date]]:
+    """``(currency, month)`` of stored loyalty months from the first stale one of their currency on.
+
+    Later months count as outdated because their streaks build on the stale one.
+    """
+    index = stale_stored_months(mart_store.where(F.col("mart") == "loyalty"), purchases).collect()
+    first: dict[str, dt.date] = {}
+    for r in index:
+        if r.late_rows:
+            first[r.dm_currency] = min(r.part_date, first.get(r.dm_currency, r.part_date))
+    return sorted((r.dm_currency, r.part_date) for r in index if r.dm_currency in first and r.part_date >= first[r.dm_currency])
+
+
+def loyalty_store_refresh(
+    mart_store: DataFrame, purchases: DataFrame, articles: DataFrame, members: DataFrame, level: int
+) -> DataFrame:
+    """The loyalty store after rebuilding stale months and all later ones of their currency.
+
+    Months that stay keep what the index knows of them, customers and streaks.
+    """
+    pairs = outdated_loyalty_pairs(mart_store, purchases)
+    replaced = mart_store.sparkSession.createDataFrame(pairs, "dm_currency string, part_date date")
+    kept = mart_store.where(F.col("mart") == "loyalty").join(F.broadcast(replaced), ["dm_currency", "part_date"], "left_anti")
+    rebuilt = loyalty_marts_for_pairs(purchases, articles, members, pairs, level)
+    columns = [(F.col(f.name) if f.name in kept.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in rebuilt.schema]
+    return kept.select(*columns, F.lit(False).alias("refreshed")).union(rebuilt.withColumn("refreshed", F.lit(True)))
+
+
 # --- jobs that write the store -------------------------------------------------------------------
 
 
+def built_once(rows: DataFrame) -> DataFrame:
+    """Mart rows written to the shared folder by month and read back."""
+    path = fresh_folder(rows.sparkSession, "built-months")
+    rows.write.partitionBy("dm_currency", "part_date").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def write_in_order(store: MartStore, rows: DataFrame, months: list[tuple[str, dt.date]]) -> None:
     """Replace ``(currency, month)`` partitions one by one, oldest first.
 
     The rows are built once and kept in the shared folder meanwhile.  A run that
     stops leaves whole months, and none later than one it did not write.
     """
-    path = fresh_folder(store.spark, "built-months")
-    rows.write.partitionBy("dm_currency", "part_date").parquet(path)
-    built = store.spark.read.schema(rows.schema).parquet(path)
+    replace_months(store, built_once(rows), months)
+
+
+def replace_months(store: MartStore, built: DataFrame, months: list[tuple[str, dt.date]]) -> None:
     for currency, month in sorted(months, key=lambda m: (m[1], m[0])):
         replace_month(store, built, currency, month)
 
@@ -366,6 +432,20 @@ def refresh_currency_store(
     return pairs
 
 
+def refresh_loyalty_store(
+    purchases: DataFrame, articles: DataFrame, members: DataFrame, store: MartStore, level: int
+) -> list[tuple[str, dt.date]]:
+    """Rebuild stored loyalty months made stale by late purchases, and all later ones of their currency.
+
+    Returns the ``(currency, month)`` pairs rebuilt; other months are left untouched.
+    """
+    index = store.month_index().select(F.lit("loyalty").alias("mart"), "dm_currency", "part_date", "written_at")
+    pairs = outdated_loyalty_pairs(index, purchases)
+    if pairs:
+        write_in_order(store, loyalty_marts_for_pairs(purchases, articles, members, pairs, level), pairs)
+    return pairs
+
+
 def read_months(store: MartStore, currency: str, months, columns) -> DataFrame:
     labels = [F.lit(d) for d in months]
     return (
@@ -458,3 +538,8 @@ def stale_stored_months_from_tables(spark: SparkSession, root: str) -> DataFrame
 def currency_store_refresh_from_tables(spark: SparkSession, root: str) -> DataFrame:
     t = T.Tables(spark, root)
     return currency_store_refresh(t.mart_store, t.purchases, t.articles, t.members)
+
+
+def loyalty_store_refresh_from_tables(spark: SparkSession, root: str, level=3) -> DataFrame:
+    t = T.Tables(spark, root)
+    return loyalty_store_refresh(t.mart_store, t.purchases, t.articles, t.members, level)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet import FIRST_MONTH
@@ -150,8 +150,8 @@ def currency_mart_all_targets(
     return _with_members(per_customer, members).select(*CURRENCY_MART_COLUMNS)
 
 
-def loyalty_columns(rows: DataFrame, members: DataFrame, level, currency: str) -> DataFrame:
-    """Flags and final column order; ``level`` is an int or a per-row column."""
+def loyalty_columns(rows: DataFrame, members: DataFrame, level, currency: str | Column) -> DataFrame:
+    """Flags and final column order; ``level`` and ``currency`` may be per-row columns."""
     level_col = F.lit(level) if isinstance(level, int) else level
     joined = _with_members(rows, members)
     return (

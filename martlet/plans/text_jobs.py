@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from martlet.functions.text import adjacent_pairs, bigrams, pair_text, tokenize
 from martlet.operators import terms as TM
 from martlet.sources import tables as T
-from martlet.sources.paths import fresh_folder
+from martlet.sources.paths import fresh_folder, shared_folder
 from martlet.sources.text import file_lines, folder_files, nonempty_lines, text_lines
 
 COUNT_SCHEMA = "word string, count bigint"
@@ -51,15 +51,40 @@ def word_count(files: DataFrame) -> DataFrame:
     return TM.sort_by_frequency(TM.term_frequency(file_words(files)))
 
 
+def word_pairs(files: DataFrame) -> DataFrame:
+    """One ``pair`` (``first, second``) per two adjacent words within a line."""
+    tokens = line_tokens(nonempty_lines(file_lines(files)))
+    return tokens.select(F.explode(adjacent_pairs(F.col("tokens"))).alias("pair"))
+
+
 def bigram_count(files: DataFrame) -> DataFrame:
     """Frequency of every pair of adjacent words within a line, sorted like ``word_count``.
 
     Pairs are exploded as structs and joined into text afterwards, which keeps
     the whole step in generated code (no per-element lambda).
     """
-    tokens = line_tokens(nonempty_lines(file_lines(files)))
-    pairs = tokens.select(F.explode(adjacent_pairs(F.col("tokens"))).alias("pair"))
-    return TM.sort_by_frequency(TM.term_frequency(pairs.select(pair_text(F.col("pair")).alias("word"))))
+    return TM.sort_by_frequency(TM.term_frequency(word_pairs(files).select(pair_text(F.col("pair")).alias("word"))))
+
+
+def word_collocations(files: DataFrame) -> DataFrame:
+    """Adjacent word pairs ranked by how far their count exceeds what chance would give.
+
+    ``expected`` is the count if first and second words were drawn apart from
+    each other; the score is the excess over the root of the count.  Pair counts
+    are written once to the shared checkpoint folder and summed per word before
+    they are joined.
+    """
+    shared_folder(files.sparkSession)
+    words = word_pairs(files).select(F.col("pair.first").alias("first_word"), F.col("pair.second").alias("second_word"))
+    counts = words.groupBy("first_word", "second_word").count().checkpoint()
+    total = float(counts.agg(F.sum("count")).first()[0] or 0)
+    scored = counts
+    for word in ("first_word", "second_word"):
+        scored = scored.join(counts.groupBy(word).agg(F.sum("count").cast("double").alias(f"n_{word}")), word)
+    expected = F.col("n_first_word") * F.col("n_second_word") / F.lit(total)
+    scored = scored.select("first_word", "second_word", "count", expected.alias("expected"))
+    scored = scored.withColumn("score", (F.col("count") - F.col("expected")) / F.sqrt("count"))
+    return scored.orderBy(F.desc("score"), "first_word", "second_word")
 
 
 def write_counts_csv(counts: DataFrame, output: str, *, single_file: bool = False) -> DataFrame:
@@ -138,6 +163,10 @@ def bigram_count_from_tables(spark: SparkSession, root: str, folder="corpus/") -
     return bigram_count(folder_files(T.Tables(spark, root).text_files, folder))
 
 
+def word_collocations_from_tables(spark: SparkSession, root: str, folder="corpus/") -> DataFrame:
+    return word_collocations(folder_files(T.Tables(spark, root).text_files, folder))
+
+
 def term_frequency_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """Counts over every file of the corpus, hidden and archived ones included."""
     return TM.term_frequency(file_words(T.Tables(spark, root).text_files))
