@@ -113,10 +113,10 @@ def disclosing_terms(docs: DataFrame, least: int = LEAST_CONTEXTS, disclosure: f
         holders = holders.limit(0)
     holders = staged(holders, "value-term-holders")
     values = seen.groupBy("entity").agg(F.countDistinct("context").alias("of_value"))
-    total = seen.select(F.countDistinct("entity", "context").alias("total"))
+    total = seen.select(F.countDistinct("entity", "context")).first()[0]
     often = holders.groupBy("term").agg(F.count("*").alias("of_term"))
-    joined = pairs.join(values, "entity").join(often, "term").crossJoin(F.broadcast(total))
-    given, plain = F.least(F.col("together") / F.col("of_term"), F.lit(1.0)), F.col("of_value") / F.col("total")
+    joined = pairs.join(values, "entity").join(often, "term")
+    given, plain = F.least(F.col("together") / F.col("of_term"), F.lit(1.0)), F.col("of_value") / F.lit(total)
     share = F.log(given / plain) / F.nullif(-F.log(plain), F.lit(0.0))
     chosen = joined.where(share >= disclosure).select("term").distinct()
     return holders.join(chosen, "term", "left_semi").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
@@ -129,8 +129,8 @@ def spans(text: Column, terms: Column) -> Column:
     def find(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, listed in batches:
             out = []
-            for text, own in zip(texts, listed):
-                found = fixed_spans(text or "")
+            for text, own in zip((text or "" for text in texts), listed):
+                found = fixed_spans(text)
                 if own is not None and len(own):
                     wanted = set(own)
                     found += [("term", *m.span()) for m in TERM.finditer(text) if m[0].lower() in wanted]

@@ -251,8 +251,10 @@ def test_fixed_formats_match_plain_patterns():
 def test_terms_that_give_a_value_away_are_removed(spark):
     # Made-up address and nickname.
     rows = [(i, f"{words(i, 12)} zorblax ann@mail.example {words(50 + i, 12)}") for i in range(6)]
-    rows += [(10, "seen with zorblax today"), (11, None), *((20 + i, f"{words(i + 80, 9)} bob{i}@mail.example") for i in range(30))]
-    got = {r.doc_id: r.text for r in private_data.generalised(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    rows += [(10, "seen with zorblax today"), (11, None), (0, None), *((20 + i, f"{words(i + 80, 9)} bob{i}@mail.example") for i in range(30))]
+    done = private_data.generalised(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum(r.text is None for r in done) == 2
+    got = {r.doc_id: r.text for r in done if r.text or r.doc_id == 11}
     assert "zorblax" not in got[0] and "<email>" in got[0] and got[10] == "seen with <term> today" and got[11] is None
 
 
