@@ -164,10 +164,11 @@ def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
     return encoded.withColumn("decoded", decode("ids"))
 
 
-def digests(encoded: DataFrame) -> DataFrame:
-    """Per document the number of tokens and the SHA-256 of ids and decoded text."""
+def digests(encoded: DataFrame, *carried: str) -> DataFrame:
+    """Per document the ``carried`` columns, the number of tokens and the SHA-256 of ids and decoded text."""
     return encoded.select(
         "doc_id",
+        *carried,
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),

@@ -54,6 +54,13 @@ def test_every_stage_takes_odd_and_empty_tables(spark, docs, empty):
             assert not got or rows is docs
 
 
+def test_the_last_stage_returns_token_ids(spark, docs):
+    codec = bpe.Codec(bpe.vocabulary())
+    got = corpus_pipeline.tokenize(spark, docs, "").collect()
+    assert sorted(bytes(r.ids) for r in got) == sorted(codec.encode(r.text) for r in docs.collect())
+    assert all(r.n_tokens == len(r.ids) // 4 and r.ids_sha256 == hashlib.sha256(r.ids).hexdigest() for r in got)
+
+
 def test_suffix_arrays_match_sorted_suffixes():
     pick = np.random.default_rng(1)
     for _ in range(300):
