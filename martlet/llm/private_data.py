@@ -9,7 +9,8 @@ share of the value's own information that the term reveals,
 ``log(p(value | term) / p(value)) / -log p(value)``; terms at or above
 ``DISCLOSURE`` are removed as well, wherever they occur.
 
-Contexts are compared by content, so copies of a passage count once.
+Contexts are compared by content, so copies of a passage count once, both beside
+a value and where a term stands elsewhere.
 
 Defined results: null and empty texts hold nothing; spans of different kinds may
 overlap; rows are judged one by one, repeated or not; other columns are left as
@@ -85,36 +86,47 @@ def in_order(spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
 
 
 def contexts(docs: DataFrame) -> DataFrame:
-    """``entity, term, context``: the terms up to ``NEAR`` words beside each protected value, and a hash of those words."""
+    """``holder, entity, term, context``: the terms up to ``NEAR`` words beside each protected value, and a hash of those words.
+
+    ``holder`` is a hash of the whole text.
+    """
 
     def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for text in batch["text"]:
+            for holder, text in zip(batch["holder"], batch["text"]):
                 for _, start, end in fixed_spans(text or ""):
                     before = text[max(0, start - 40 * NEAR) : start].split()[-NEAR:]
                     words = " ".join([*before, "", *text[end : end + 40 * NEAR].split()[:NEAR]]).lower()
-                    rows += [(text[start:end], term, words) for term in set(TERM.findall(words))]
-            yield pd.DataFrame(rows, columns=["entity", "term", "context"])
+                    rows += [(holder, text[start:end], term, words) for term in set(TERM.findall(words))]
+            yield pd.DataFrame(rows, columns=["holder", "entity", "term", "context"])
 
-    found = docs.select("text").mapInPandas(near, "entity string, term string, context string")
-    return found.select("entity", "term", F.xxhash64("context").alias("context"))
+    texts = docs.select(F.xxhash64("text").alias("holder"), "text")
+    found = texts.mapInPandas(near, "holder long, entity string, term string, context string")
+    return found.select("holder", "entity", "term", F.xxhash64("context").alias("context"))
 
 
 def disclosing_terms(docs: DataFrame, least: int = LEAST_CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
     """``doc_id, terms``: the words of each text that give a protected value away, judged over all documents."""
     seen = staged(contexts(docs).distinct(), "value-contexts")
-    pairs = seen.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= least)
+    pairs = seen.groupBy("entity", "term").agg(F.countDistinct("context").alias("together")).where(F.col("together") >= least)
     # Values repeat far less often than words, so only the few remaining terms are looked for in the corpus.
     pairs = staged(pairs, "value-terms")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0)))
-    holders = docs.select("doc_id", F.explode(words).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi")
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0))
+    around = f"transform(words, (term, i) -> struct(term, xxhash64(slice(words, greatest(i + 1 - {NEAR}, 1), {2 * NEAR + 1})) as place))"
+    found = docs.select("doc_id", F.xxhash64("text").alias("holder"), words.alias("words")).select("doc_id", "holder", F.expr(f"inline({around})"))
+    found = found.join(pairs.select("term").distinct(), "term", "left_semi")
+    # One place stands for all of a text.
+    holders = found.groupBy("doc_id", "holder", "term").agg(F.min("place").alias("place"))
     if pairs.isEmpty():
         holders = holders.limit(0)
     holders = staged(holders, "value-term-holders")
     values = seen.groupBy("entity").agg(F.countDistinct("context").alias("of_value"))
     total = seen.select(F.countDistinct("entity", "context")).first()[0]
-    often = holders.groupBy("term").agg(F.count("*").alias("of_term"))
+    # Texts that hold a term beside a value count by the value's contexts, as in ``together``.
+    elsewhere = holders.join(seen.select("holder", "term").distinct(), ["holder", "term"], "left_anti").select("term", "place")
+    beside = seen.join(pairs.select("term").distinct(), "term", "left_semi").select("term", F.col("context").alias("place"))
+    often = beside.union(elsewhere).groupBy("term").agg(F.countDistinct("place").alias("of_term"))
     joined = pairs.join(values, "entity").join(often, "term")
     given, plain = F.least(F.col("together") / F.col("of_term"), F.lit(1.0)), F.col("of_value") / F.lit(total)
     share = F.log(given / plain) / F.nullif(-F.log(plain), F.lit(0.0))

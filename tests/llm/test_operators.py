@@ -265,6 +265,15 @@ def test_terms_that_give_a_value_away_are_removed(spark):
     assert "zorblax" not in got[0] and "<email>" in got[0] and got[10] == "seen with <term> today" and got[11] is None
 
 
+def test_copies_do_not_hide_terms_that_give_a_value_away(spark):
+    # Made-up address and nickname; one text is copied whole, and one passage into many texts.
+    near = [f"{words(i, 12)} zorblax ann@mail.example {words(50 + i, 12)}" for i in range(3)]
+    texts = [*near, *near[:1] * 150, *(f"{near[1]} {words(300 + i, 9)}" for i in range(150)), "seen with zorblax today"]
+    texts += [f"{words(i + 80, 9)} bob{i}@mail.example" for i in range(60)]
+    done = private_data.generalised(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert len(done) == len(texts) and not any("zorblax" in r.text for r in done)
+
+
 def test_quality_measures_match_their_definitions():
     pick = random.Random(5)
     for _ in range(300):
