@@ -1,10 +1,14 @@
 """Winnowed fingerprints of whole texts, built from DataFrame functions only.
 
 A text is cut into pieces of up to ``PIECE`` characters without white space.
+In runs longer than a usual word, such as those of scripts without spaces, a
+piece starts at every character that has ``LONG`` - 1 more behind it in the run,
+so a shared passage gives the same pieces wherever it stands in a run.
 Every run of ``GRAM`` pieces is hashed, and of each ``WINDOW`` neighbouring
 hashes the smallest is kept, the rightmost among equals, with its position.  Two
 texts that share a run of ``GRAM + WINDOW - 1`` pieces therefore share a kept
-hash.  Texts shorter than a gram or a window are hashed or searched whole.
+hash; only pieces within ``LONG`` characters of a passage's ends may differ.
+Texts shorter than a gram or a window are hashed or searched whole.
 
 Defined results: null and empty texts have an empty fingerprint, and two empty
 fingerprints are alike (1.0).  Rows that repeat a document id stay apart and
@@ -22,6 +26,7 @@ from pyspark.sql import functions as F
 from martlet.llm.staging import table
 
 PIECE = 4
+LONG = 16
 GRAM = 5
 WINDOW = 8
 ROWS_PER_RANGE = 2_000
@@ -35,7 +40,9 @@ def selected(text: str) -> Column:
     that the minimum of a window prefers the rightmost of equal hashes.  Each
     one-element array binds a step's result, so that it is computed once.
     """
-    pieces = rf"regexp_extract_all(coalesce({text}, ''), '\\S{{1,{PIECE}}}', 0)"
+    # The group looks ahead for the piece; what follows it is how far the next one lies.
+    piece = rf"(?=(\\S{{1,{PIECE}}}))(?:\\S(?=\\S{{{LONG - 1}}})|\\S{{1,{PIECE}}})"
+    pieces = f"regexp_extract_all(coalesce({text}, ''), '{piece}', 1)"
     starts = "if(size({0}) = 0, array(), sequence(1, greatest(size({0}) - {1}, 1)))"
     gram = f"shiftleft(cast(hash(slice(pieces, i, {GRAM})) & 2147483647 as bigint), 32) + 2147483647 - i"
     grams = f"transform({starts.format('pieces', GRAM - 1)}, i -> {gram})"

@@ -184,6 +184,16 @@ def test_fingerprints_keep_shared_runs_and_the_next_document(spark):
     assert rows[0][1] in pairs and following[(7, None)] in (rows[1][1], "tie")
 
 
+def test_fingerprints_keep_passages_at_any_offset_of_a_long_run(spark):
+    # Made-up strings of Chinese characters.
+    pick = random.Random(15)
+    run = lambda n: "".join(chr(pick.randrange(0x4E00, 0x9FA5)) for _ in range(n))
+    shared = run(60)
+    rows = [(run(i) + shared + run(i % 7),) for i in range(9)]
+    kept = [set(r.kept) for r in spark.createDataFrame(rows, "text string").select(fingerprints.hashes(fingerprints.selected("text")).alias("kept")).collect()]
+    assert all(a & b for a in kept for b in kept)
+
+
 def test_winnowing_matches_its_definition(spark):
     text = words(12, 60)
     pieces = re.findall(rf"\S{{1,{fingerprints.PIECE}}}", text)
