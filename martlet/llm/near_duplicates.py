@@ -10,9 +10,11 @@ similarity.
 
 Signatures are cut into bands.  Within a band's bucket every text is paired with
 one leader, not with all others, and the pair is checked on the whole texts.  A
-text that differs from its leader is paired with up to ``PARTNERS`` more members
-of the bucket, which covers small buckets whole; in large ones the other bands
-offer further partners.  Exact copies are one node from the start.
+bucket where some text differs from the leader is searched whole: two texts can
+only be near duplicates if they share one of their rarest runs, so all members
+are joined by these, and every pair not ruled out that way is checked.  Pairs
+that are near duplicates of the same leader are in one class already.  Exact
+copies are one node from the start.
 
 Defined results: texts shorter than a run are one run; null and empty texts are
 copies of each other; rows that repeat an id and a text are the same document;
@@ -37,7 +39,6 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
-PARTNERS = 8
 PERIOD = 4.0
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 PLACES = GOLDEN ** np.arange(1, SHINGLE + 1, dtype=np.uint64)
@@ -129,6 +130,39 @@ def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([shared / max(x + y - shared, 1) for x, y, shared in pairs], dtype="float64")
 
 
+@F.pandas_udf(ArrayType(LongType()))
+def distinct_runs(texts: pd.Series) -> pd.Series:
+    """Hashes of the different runs of words of each text."""
+    out = []
+    for own in slices(in_utf8(texts)):
+        runs, counts = shingles(own)
+        out += [np.unique(r).view(np.int64) for r in np.split(runs, np.cumsum(counts)[:-1])]
+    return pd.Series(out, dtype=object)
+
+
+def rare_run_pairs(texts: DataFrame, least: float) -> DataFrame:
+    """``a, b``: all pairs of texts that can be alike to ``least`` and have different labels; ``texts`` has ``b, label, text``.
+
+    Runs are ordered from rare to frequent.  Texts that are alike share one of the first ``size - least * size + 1``
+    runs of both, and from the first shared one on, both must have enough runs left.
+    """
+    sets = staged(texts.select("b", "label", distinct_runs("text").alias("runs")), "runs-of-words")
+    runs = sets.select("b", F.explode("runs").alias("run"))
+    # Runs of one text only come first in the order and pair with nothing.
+    often = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
+    shared = runs.join(often, "run").groupBy("b").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("shared"))
+    size, alone = F.size("runs"), F.size("runs") - F.size("shared")
+    first = size - F.ceil(size * least - 1e-9) + 1 - alone
+    rare = sets.join(shared, "b").withColumn("rare", F.slice("shared", F.lit(1), F.greatest(first, F.lit(0)).cast("int")))
+    rare = rare.select("b", "label", size.alias("size"), alone.alias("alone"), F.posexplode("rare.run").alias("place", "run"))
+    rare = staged(rare.select("b", "label", "size", "run", (F.col("size") - F.col("alone") - F.col("place")).alias("left")), "rare-runs")
+    other = rare.select("run", *(F.col(c).alias(f"other_{c}") for c in ("b", "label", "size", "left")))
+    needed = (F.col("size") + F.col("other_size")) * (least / (1 + least)) - 1e-9
+    enough = F.least("left", "other_left") >= needed
+    pairs = rare.join(other, "run").where((F.col("b") < F.col("other_b")) & (F.col("label") != F.col("other_label")) & enough)
+    return pairs.select(F.col("b").alias("a"), F.col("other_b").alias("b")).distinct()
+
+
 def _text_key() -> Column:
     return F.md5(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
 
@@ -155,12 +189,11 @@ def links(docs: DataFrame, nodes: DataFrame, least: float = SIMILARITY) -> DataF
     leaders = members.groupBy("band").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     led = staged(members.join(leaders, "band").where("a.node != b.node"), "led-members")
     first = checked(led)
-    apart = led.join(first.where(F.col("similarity") < least).select("a", "b"), ["a", "b"], "left_semi").select("band", "b")
-    apart = staged(apart, "apart-members")
-    # Hashes deal a bucket's members into groups; the smallest of each group is a partner.
-    dealt = members.join(apart.select("band").distinct(), "band", "left_semi")
-    partners = dealt.groupBy("band", F.pmod(F.xxhash64("b.node", "band"), F.lit(PARTNERS))).agg(F.min("b").alias("a"))
-    second = apart.join(partners.select("band", "a"), "band").where("a.node != b.node").select("a", "b")
+    apart = led.join(first.where(F.col("similarity") < least).select("a", "b"), ["a", "b"], "left_semi").select("band").distinct()
+    searched = members.join(apart, "band", "left_semi").select("b").distinct()
+    labels = first.where(F.col("similarity") >= least).groupBy("b").agg(F.min("a").alias("label"))
+    searched = staged(searched.join(labels, "b", "left").select("b", F.coalesce("label", "b").alias("label")), "searched-members")
+    second = rare_run_pairs(with_text(searched, "b").select("b", "label", F.col("b_text").alias("text")).dropDuplicates(["b"]), least)
     second = checked(second.join(first.select("a", "b"), ["a", "b"], "left_anti"))
     close = first.union(second).where(F.col("similarity") >= least)
     return close.select(F.greatest("a.node", "b.node").alias("a"), F.least("a.node", "b.node").alias("b"))

@@ -227,6 +227,15 @@ def test_near_duplicates_share_a_class(spark):
     assert {r.doc_id for r in near_duplicates.without_near_duplicates(docs).collect()} == {0, 50, 51, 53}
 
 
+def test_all_near_duplicates_of_a_large_bucket_are_linked(spark):
+    texts = [words(600 + i // 2, 100) + " end" * (i % 2) for i in range(120)]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    nodes = docs.selectExpr("md5(cast(text as binary)) as node", "doc_id", "array(1L) as bands", "-1L as copies")
+    found = {frozenset(r) for r in near_duplicates.links(docs, nodes).collect()}
+    keys = [hashlib.md5(t.encode()).hexdigest() for t in texts]
+    assert found == {frozenset(pair) for pair in zip(keys[::2], keys[1::2])}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99)], "a long, b long")
     assert {(r.node, r.root) for r in components(links).collect()} == {*((i, 0) for i in range(1, 41)), (100, 99)}
