@@ -3,12 +3,11 @@
 A page becomes blocks of text.  Menus, headers, footers, sidebars, notices,
 adverts, forms and reader comments are known by their elements and by the names
 in their classes, ids and roles.  Blocks inside a declared article are kept as
-they are.  Blocks outside one are compared over the host: their words are
-concatenated page after page, a suffix array finds runs of at least ``RUN``
-words that several pages share, and a block that such runs cover by half or more
-is boilerplate.  The pages of a host are dealt into groups of about
-``GROUP_PAGES``, so a host of any size is searched in bounded memory; what a host
-repeats shows in every group.
+they are.  Blocks outside one are compared over the host: runs of ``RUN`` words
+are brought together by their hash, and a block that runs found on several pages
+cover by half or more is boilerplate.  Equal runs of all pages of a host meet,
+however many pages it has.  Pages with the same text apart from menus and the
+like are copies and count once, so they do not erase each other.
 
 Defined results: a null page is empty; a page without text gives an empty text;
 unclosed elements end with the page, or where an article begins; rows are
@@ -21,16 +20,13 @@ import html
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm.staging import staged, table
-from martlet.llm.suffix_arrays import by_doubling, common_prefixes
 
 RUN = 6
-GROUP_PAGES = 500
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe|select)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)(?:>|\Z)",
@@ -121,40 +117,36 @@ def parsed(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", parse("html").alias("parsed")).select("page_id", "url", "parsed.*", F.monotonically_increasing_id().alias("row"))
 
 
-def repeated_blocks(group: pd.DataFrame) -> pd.DataFrame:
-    """``row, place`` of the blocks of one group of pages that runs shared between pages cover by half or more."""
-    words = [text.split() for text in group["text"]]
-    sizes = np.array([len(w) for w in words])
-    numbers: dict[str, int] = {}
-    # Each block ends in a mark of its own, so that no run passes from block to block.
-    stream = np.array([n for i, own in enumerate(words) for n in (*(numbers.setdefault(w, len(numbers) + 1) for w in own), -i - 1)])
-    owner = np.repeat(np.arange(len(words)), sizes + 1)
-    pages = group["row"].to_numpy()[owner]
-    order = by_doubling(stream)
-    shared = common_prefixes(stream, order, RUN)
-    run = np.cumsum(shared[order] < RUN) - 1
-    low, high = np.full(run[-1] + 1, np.iinfo(np.int64).max), np.full(run[-1] + 1, -1)
-    np.minimum.at(low, run, pages[order])
-    np.maximum.at(high, run, pages[order])
-    starts = order[(low < high)[run]]
+def repeated_blocks(outside: DataFrame) -> DataFrame:
+    """``row, place`` of the open blocks that runs shared between pages of a host cover by half or more.
+
+    ``outside`` has ``host, page, row, place, kind, text``; rows with the same ``page`` are copies of one page.
+    """
+    several = (F.min("page") < F.max("page")) & F.max(F.col("kind") == "open")
+    words = outside.withColumn("words", F.split("text", " "))
+    run = f"transform(sequence(1, size(words) - {RUN - 1}), i -> xxhash64(host, slice(words, i, {RUN})))"
+    runs = words.where(F.size("words") >= RUN).select("page", "row", "place", "kind", F.size("words").alias("size"), F.expr(f"posexplode({run}) as (start, run)"))
+    shared = runs.groupBy("run").agg(several.alias("several")).where("several").select("run")
+    found = runs.where("kind = 'open'").join(shared, "run", "left_semi").groupBy("row", "place", "size").agg(F.sort_array(F.collect_list("start")).alias("starts"))
+    # A run adds the words that the one before it does not reach.
+    covered = F.expr(f"{RUN} + aggregate(sequence(1, size(starts) - 1, 1), 0, (n, i) -> n + least(starts[i] - starts[i - 1], {RUN}))")
+    covered = F.when(F.size("starts") > 1, covered).otherwise(RUN)
     # Blocks shorter than a run count if several pages hold them whole.
-    covered = np.zeros(len(stream) + RUN, np.int64)
-    np.add.at(covered, starts, 1)
-    np.add.at(covered, starts + RUN, -1)
-    inside = np.bincount(owner, (np.cumsum(covered)[: len(stream)] > 0) & (stream > 0), len(words))
-    whole = group.groupby("text")["row"].transform("nunique").to_numpy() > 1
-    return group.loc[(2 * inside >= sizes) | whole, ["row", "place"]]
+    block = F.xxhash64("host", "text")
+    whole = outside.groupBy(block.alias("block")).agg(several.alias("several")).where("several").select("block")
+    same = outside.where("kind = 'open'").withColumn("block", block).join(whole, "block", "left_semi")
+    return found.where(2 * covered >= F.col("size")).select("row", "place").union(same.select("row", "place")).distinct()
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every page."""
     found = staged(parsed(pages), "parsed-pages")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]+)", 1)), F.lit(""))
-    groups = found.groupBy(host.alias("host")).agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"))
-    outside = found.select(host.alias("host"), "row", F.inline("outside")).join(groups, "host")
-    outside = outside.withColumn("group", F.pmod(F.xxhash64("row"), F.col("groups")))
-    repeated = outside.groupBy("host", "group").applyInPandas(repeated_blocks, "row long, place int")
-    unique = outside.where("kind = 'open'").select("row", "place", "text").join(repeated, ["row", "place"], "left_anti")
+    page = F.xxhash64("main.text", F.expr("filter(outside, b -> b.kind = 'open').text"))
+    outside = found.select(host.alias("host"), page.alias("page"), "row", F.inline("outside"))
+    open_hosts = outside.where("kind = 'open'").select("host").distinct()
+    outside = staged(outside.join(open_hosts, "host", "left_semi"), "outside-blocks")
+    unique = outside.where("kind = 'open'").select("row", "place", "text").join(repeated_blocks(outside), ["row", "place"], "left_anti")
     unique = staged(unique.groupBy("row").agg(F.collect_list(F.struct("place", "text")).alias("open")), "unique-blocks")
     kept = F.sort_array(F.concat("main", F.coalesce("open", F.array())))
     return found.join(unique, "row", "left").select("page_id", "url", F.array_join(kept["text"], "\n").alias("text"))

@@ -251,6 +251,15 @@ def test_main_text_of_pages(spark):
     assert got == {1: "Title & more\nOne two three\nFour", 2: "Unique first", 3: "Unique second", 4: ""}
 
 
+def test_hosts_of_any_size_lose_what_few_pages_repeat(spark):
+    # Made-up pages; a few of a large host share a passage, and one page is there twice.
+    notice = words(500, 12)
+    rows = [(i, f"http://a/{i}", f"<p>{words(1000 + i, 9)}</p>" + (f"<p>{words(i, 2)} {notice}</p>" if i % 300 == 0 else "")) for i in range(1500)]
+    rows += [(2000 + i, f"http://a/copy{i}", f"<p>{words(501, 30)}</p><footer>{i}</footer>") for i in range(2)]
+    got = {r.page_id: r.text for r in web_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: words(1000 + i, 9) for i in range(1500)}, 2000: words(501, 30), 2001: words(501, 30)}
+
+
 def test_fixed_formats_match_plain_patterns():
     # Made-up values.
     kinds = {
