@@ -27,11 +27,13 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martlet.llm.staging import table
 
 LONG_PIECE = 200
 CACHED_CHUNKS = 300_000
+TEXTS_AT_ONCE = 500
 NO_RANK = 1 << 60
 PYTHON_ONLY_SPACE = regex.compile("[\x1c-\x1f]")
 
@@ -147,21 +149,18 @@ def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``docs`` with ``ids`` (packed token ids of the whole text) and ``decoded`` (their text)."""
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary(path))
 
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf(StructType().add("ids", "binary").add("decoded", "string"))
+    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(shipped.value)
-        for batch in texts:
-            yield pd.Series([codec.encode(t) for t in batch], dtype=object)
-
-    @F.pandas_udf("string")
-    def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        codec = _codec(shipped.value)
-        for batch in packed:
-            yield pd.Series([codec.decode(ids) for ids in batch], dtype=object)
-
-    kept = [c for c in docs.columns if c.lower() not in ("ids", "decoded")]
-    encoded = docs.select(*(F.col(f"`{c}`") for c in kept), encode("text").alias("ids"))
-    return encoded.withColumn("decoded", decode("ids"))
+        for batch in batches:
+            # Long texts come in the same batch, so results leave in small parts.
+            for first in range(0, len(batch), TEXTS_AT_ONCE):
+                ids = [codec.encode(text) for text in batch.iloc[first : first + TEXTS_AT_ONCE]]
+                yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(own) for own in ids]})
+
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("ids", "decoded")]
+    row, coded = F.struct(*kept).alias("row"), convert("text").alias("coded")
+    return docs.select(row, coded).select("row.*", "coded.*")
 
 
 def digests(encoded: DataFrame, *carried: str) -> DataFrame:

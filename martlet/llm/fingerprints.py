@@ -12,7 +12,8 @@ Texts shorter than a gram or a window are hashed or searched whole.
 
 Defined results: null and empty texts have an empty fingerprint, and two empty
 fingerprints are alike (1.0).  Rows that repeat a document id stay apart and
-are ordered by the hash of their text; null ids come last.
+are ordered by the hash of their text; null ids come last.  An empty table gives
+an empty result, and other columns do not matter.
 """
 
 from __future__ import annotations
@@ -83,7 +84,7 @@ def with_next(docs: DataFrame, carried: list[str]) -> DataFrame:
     rows = docs.select("doc_id").count()
     ranges = max(1, min(MOST_RANGES, rows // ROWS_PER_RANGE))
     cuts = docs.select(F.percentile_approx("doc_id", [i / ranges for i in range(1, ranges)] or [0.5], 10 * ranges)).first()[0]
-    splits = [float("-inf"), *sorted({float(c) for c in cuts or []}), float("inf")]
+    splits = [float("-inf"), *sorted({float(c) for c in cuts or [0]}), float("inf")]
     # Ranges are numbered by rising id; rows without an id come first there, as they are last in falling order.
     number = Bucketizer(splits=splits, inputCol="id_value", outputCol="id_range", handleInvalid="keep")
 
