@@ -32,14 +32,14 @@ from __future__ import annotations
 import hashlib
 import heapq
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
 from martlet.llm.byte_hashes import GOLDEN, PartHashes, mixed, slices
 from martlet.llm.components import components
@@ -48,6 +48,7 @@ from martlet.llm.staging import staged, table
 WORDS = 3
 LEAST = 90
 COUNTED_SHARE = 4
+FILTER_BITS = 1 << 26
 BLOCK_RUNS = 1 << 18
 LONG_LISTS = 0.001
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
@@ -69,22 +70,47 @@ def run_sets(texts: pd.Series) -> Iterator[np.ndarray]:
             yield np.unique(mixed(runs)).view(np.int64)
 
 
+def digest(runs: np.ndarray) -> bytes:
+    return hashlib.md5(np.sort(runs).tobytes(), usedforsecurity=False).digest()
+
+
+@F.pandas_udf(BinaryType())
+def digest_of(sets: pd.Series) -> pd.Series:
+    return sets.map(digest, na_action="ignore")
+
+
 @F.pandas_udf(StructType().add("key", "binary").add("size", "integer").add("counted", ArrayType(LongType())))
 def described(texts: pd.Series) -> pd.DataFrame:
     """A digest of each text's set, its size, and the quarter of its runs that is counted over all texts."""
-    rows = []
-    for runs in run_sets(texts):
-        runs = np.sort(runs)
-        rows.append((hashlib.md5(runs.tobytes(), usedforsecurity=False).digest(), len(runs), runs[runs % COUNTED_SHARE == 0]))
+    rows = [(digest(runs), len(runs), runs[runs % COUNTED_SHARE == 0]) for runs in run_sets(texts)]
     return pd.DataFrame(rows, columns=["key", "size", "counted"])
 
 
-@F.pandas_udf(StructType().add("key", "binary").add("runs", ArrayType(LongType())))
-def whole_sets(texts: pd.Series) -> pd.DataFrame:
-    """The digest and all runs of each text's set."""
-    sets = [np.sort(runs) for runs in run_sets(texts)]
-    keys = [hashlib.md5(runs.tobytes(), usedforsecurity=False).digest() for runs in sets]
-    return pd.DataFrame({"key": keys, "runs": pd.Series(sets, dtype=object)})
+def whole_sets(chosen: np.ndarray) -> Callable[[Column, Column], Column]:
+    """A function for all runs of each text; texts whose bit is not set in ``chosen`` give null."""
+
+    @F.pandas_udf(ArrayType(LongType()))
+    def collect(texts: pd.Series, bits: pd.Series) -> pd.Series:
+        wanted = np.flatnonzero(chosen[bits.to_numpy() >> 6] >> (bits.to_numpy() & 63) & 1)
+        out: list[np.ndarray | None] = [None] * len(texts)
+        for i, runs in zip(wanted, run_sets(texts.iloc[wanted])):
+            out[i] = np.sort(runs)
+        return pd.Series(out, dtype=object)
+
+    return collect
+
+
+def bit_of(name: Column) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS))
+
+
+def bits_of(names: DataFrame) -> np.ndarray:
+    """A bitmap of hashed names, of the same size however many there are."""
+    words = names.select(bit_of(F.col(names.columns[0])).alias("bit")).groupBy(F.expr("cast(shiftright(bit, 6) as int)").alias("word"))
+    found = words.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
+    bitmap = np.zeros(FILTER_BITS >> 6, np.int64)
+    bitmap[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bitmap
 
 
 def spare(size: Column) -> Column:
@@ -94,20 +120,26 @@ def spare(size: Column) -> Column:
 
 def with_possible_partners(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, copies, runs`` of the nodes that have enough runs in common with others."""
-    runs = nodes.select("node", F.explode("counted").alias("run"))
-    often = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
-    shared = runs.join(often, "run").groupBy("node").agg(F.count("*").alias("shared"))
+    shared = with_other_holders(nodes.select("node", F.explode("counted").alias("run"))).groupBy("node").agg(F.count("*").alias("shared"))
     enough = F.coalesce("shared", F.lit(0)) >= F.size("counted") - spare(F.col("size"))
     left = staged(nodes.join(shared, "node", "left").where(enough).select("node", "key", "copies", "first"), "possible-nodes")
-    texts = docs.join(left, docs["doc_id"].eqNullSafe(left["first"])).select("node", "key", "copies", whole_sets("text").alias("set"))
-    return staged(texts.where("set.key = key").select("node", "copies", "set.runs"), "possible-sets")
+    # The bitmap keeps most other texts from being split and sent; the join is exact.
+    texts = docs.select("doc_id", whole_sets(bits_of(left.select("first")))("text", bit_of(F.col("doc_id"))).alias("runs"))
+    found = texts.where("runs is not null").join(left, texts["doc_id"].eqNullSafe(left["first"]))
+    return staged(found.where(digest_of(F.col("runs")) == F.col("key")).select("node", "copies", "runs"), "possible-sets")
+
+
+def with_other_holders(runs: DataFrame) -> DataFrame:
+    """The rows ``node, run`` whose run has other nodes as well, with their number ``n``; rows are dealt by run once."""
+    runs = runs.repartition("run")
+    often = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("node").alias("least"), F.max("node").alias("most"))
+    return runs.join(often.where("least != most").select("run", "n"), "run")
 
 
 def cell_members(sets: DataFrame) -> DataFrame:
     """``cell, node, copies, size, blocks``: every cell that a node belongs to or visits."""
-    runs = sets.select("node", F.explode("runs").alias("run"))
-    often = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1")
-    shared = runs.join(often, "run").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("shared"))
+    runs = with_other_holders(sets.select("node", F.explode("runs").alias("run")))
+    shared = runs.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "run"))).alias("shared"))
     size = F.size("runs")
     # Runs found nowhere else are the rarest, and no partner shares them.
     rare = F.greatest(spare(size) + 1 - (size - F.size("shared")), F.lit(0))
