@@ -109,9 +109,19 @@ def contexts(docs: DataFrame) -> DataFrame:
 def disclosing_terms(docs: DataFrame, least: int = LEAST_CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
     """``doc_id, terms``: the words of each text that give a protected value away, judged over all documents."""
     seen = staged(contexts(docs).distinct(), "value-contexts")
+    total = seen.select(F.countDistinct("entity", "context")).first()[0]
+
+    def share(of_term: str) -> Column:
+        given, plain = F.least(F.col("together") / F.col(of_term), F.lit(1.0)), F.col("of_value") / F.lit(total)
+        return F.log(given / plain) / F.nullif(-F.log(plain), F.lit(0.0))
+
     pairs = seen.groupBy("entity", "term").agg(F.countDistinct("context").alias("together")).where(F.col("together") >= least)
-    # Values repeat far less often than words, so only the few remaining terms are looked for in the corpus.
-    pairs = staged(pairs, "value-terms")
+    values = seen.groupBy("entity").agg(F.countDistinct("context").alias("of_value"))
+    # A term has at least the contexts that it has beside values.  Where even these are too many for it to tell a
+    # value, the corpus need not be searched for it.
+    beside_values = seen.groupBy("term").agg(F.countDistinct("context").alias("least_of_term"))
+    pairs = pairs.join(values, "entity").join(beside_values, "term").where(share("least_of_term") >= disclosure)
+    pairs = staged(pairs.select("entity", "term", "together", "of_value"), "value-terms")
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}]{3,}"), F.lit(0))
     around = f"transform(words, (term, i) -> struct(term, xxhash64(slice(words, greatest(i + 1 - {NEAR}, 1), {2 * NEAR + 1})) as place))"
     found = docs.select("doc_id", F.xxhash64("text").alias("holder"), words.alias("words")).select("doc_id", "holder", F.expr(f"inline({around})"))
@@ -121,16 +131,11 @@ def disclosing_terms(docs: DataFrame, least: int = LEAST_CONTEXTS, disclosure: f
     if pairs.isEmpty():
         holders = holders.limit(0)
     holders = staged(holders, "value-term-holders")
-    values = seen.groupBy("entity").agg(F.countDistinct("context").alias("of_value"))
-    total = seen.select(F.countDistinct("entity", "context")).first()[0]
     # Texts that hold a term beside a value count by the value's contexts, as in ``together``.
     elsewhere = holders.join(seen.select("holder", "term").distinct(), ["holder", "term"], "left_anti").select("term", "place")
     beside = seen.join(pairs.select("term").distinct(), "term", "left_semi").select("term", F.col("context").alias("place"))
     often = beside.union(elsewhere).groupBy("term").agg(F.countDistinct("place").alias("of_term"))
-    joined = pairs.join(values, "entity").join(often, "term")
-    given, plain = F.least(F.col("together") / F.col("of_term"), F.lit(1.0)), F.col("of_value") / F.lit(total)
-    share = F.log(given / plain) / F.nullif(-F.log(plain), F.lit(0.0))
-    chosen = joined.where(share >= disclosure).select("term").distinct()
+    chosen = pairs.join(often, "term").where(share("of_term") >= disclosure).select("term").distinct()
     return holders.join(chosen, "term", "left_semi").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
 
 
