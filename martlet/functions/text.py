@@ -25,7 +25,7 @@ LINE_BREAK = r"\r\n|\r|\n"
 def split_lines(content: Column) -> Column:
     """A file's lines as an array: breaks at CRLF, CR or LF; a final break adds no line."""
     parts = F.split(content, LINE_BREAK, -1)
-    drop_last = (content == "") | content.rlike(r"[\r\n]$")
+    drop_last = (content == "") | content.rlike(r"[\r\n]\z")
     n = F.size(parts) - F.when(drop_last, 1).otherwise(0)
     return F.slice(parts, 1, n)
 

@@ -97,9 +97,17 @@ class MartStore:
         )
 
     def write_month(self, rows: DataFrame, currency: str, part_date) -> None:
-        """Replace one month of one currency by ``rows``, of which there may be none."""
+        """Replace one month of one currency by ``rows``, of which there may be none.
+
+        The month's old rows stay readable until all new ones are written.
+        """
+        cur, month = currency.upper(), month_end(part_date)
+        if not rows.isEmpty():
+            self.write(rows.withColumns({"dm_currency": F.lit(cur), "part_date": F.lit(month)}))
+            return
+        # Without rows there is no partition that would replace the old one.
+        folder = f"{self.root}/dm_currency={cur}/part_date={month.isoformat()}"
         columns = [f.split(" ")[0] for f in self.schema.split(", ")]
-        folder = f"{self.root}/dm_currency={currency.upper()}/part_date={month_end(part_date).isoformat()}"
         rows.select(*(c for c in columns if c not in PARTITION_COLUMNS)).write.mode("overwrite").parquet(folder)
 
     def write(self, rows: DataFrame) -> None:

@@ -87,13 +87,15 @@ CSV_SCHEMAS = {
 }
 
 
-def read_csv_export(spark: SparkSession, path: str, name: str, schema: str | None = None) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, name: str, schema: str | None = None, multi_line: bool = True) -> DataFrame:
     """Read one CSV export with a header and a fixed schema, its header checked against the schema.
 
     Purchases keep every text column as text, so price digits and leading
     zeros survive; their columns are never null, so an empty field is empty
     text (junk such as an empty article id stays visible as such).  Quotes
     inside fields are escaped by doubling, as spreadsheet exports write them.
+    Quoted fields may hold line ends; an export without any can be read with
+    ``multi_line`` off, which splits large files between tasks.
     """
     reader = spark.read.schema(schema or CSV_SCHEMAS[name])
     if name == "purchases":
@@ -102,16 +104,21 @@ def read_csv_export(spark: SparkSession, path: str, name: str, schema: str | Non
         reader.option("header", "true")
         .option("enforceSchema", "false")
         .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .csv(path)
     )
 
 
-def read_csv_positional(spark: SparkSession, path: str) -> DataFrame:
-    """Read a plain sales export by position: date, customer, article and price are its first four columns."""
+def read_csv_positional(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Read a plain sales export by position: date, customer, article and price are its first four columns.
+
+    ``multi_line`` is as in ``read_csv_export``.
+    """
     raw = (
         spark.read.option("header", "true")
         .option("escape", '"')
+        .option("multiLine", multi_line)
         .option("inferSchema", "false")
         .option("nullValue", "\u0000")
         .option("emptyValue", "")

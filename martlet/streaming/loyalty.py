@@ -67,7 +67,7 @@ def loyalty_from_partials(partials: DataFrame, members: DataFrame, currency: str
     return M.loyalty_columns(per_month, members, level, currency.upper())
 
 
-def _batch_writer(partials_path: str, marts_path: str, articles: DataFrame, members: DataFrame, currency: str, level: int):
+def batch_writer(partials_path: str, marts_path: str, articles: DataFrame, members: DataFrame, currency: str, level: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = (
@@ -112,7 +112,7 @@ def start_loyalty_stream(
     level = M.check_level(level)
     stream = spark.readStream.schema(T.PURCHASES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     writer = stream.writeStream.foreachBatch(
-        _batch_writer(partials_path, marts_path, articles, members, currency, level)
+        batch_writer(partials_path, marts_path, articles, members, currency, level)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -20,7 +20,7 @@ from martlet.sources.tables import TEXT_FILES_SCHEMA
 from martlet.sources.text import folder_files
 
 
-def _batch_writer(sink: str):
+def batch_writer(sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -49,7 +49,7 @@ def start_word_count_stream(
         .parquet(landing)
     )
     counts = file_words(folder_files(files, folder)).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    writer = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(sink)).option(
+    writer = counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

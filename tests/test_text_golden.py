@@ -40,6 +40,9 @@ def test_tokens_and_bigrams(spark, line, words, pairs):
         ("", []),
         ("\n", [""]),
         ("a\n\n b", ["a", "", " b"]),
+        ("a\n\x85", ["a", "\x85"]),
+        ("a\n\u2028", ["a", "\u2028"]),
+        ("a\r\n\u2029", ["a", "\u2029"]),
     ],
 )
 def test_split_lines(spark, content, lines):
