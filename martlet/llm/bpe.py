@@ -29,11 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martlet.llm.staging import table
+from martlet.llm.staging import in_parts, table
 
 LONG_PIECE = 200
 CACHED_CHUNKS = 300_000
-TEXTS_AT_ONCE = 500
 NO_RANK = 1 << 60
 PYTHON_ONLY_SPACE = regex.compile("[\x1c-\x1f]")
 
@@ -152,11 +151,9 @@ def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
     @F.pandas_udf(StructType().add("ids", "binary").add("decoded", "string"))
     def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codec(shipped.value)
-        for batch in batches:
-            # Long texts come in the same batch, so results leave in small parts.
-            for first in range(0, len(batch), TEXTS_AT_ONCE):
-                ids = [codec.encode(text) for text in batch.iloc[first : first + TEXTS_AT_ONCE]]
-                yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(own) for own in ids]})
+        for texts in in_parts(batches):
+            ids = [codec.encode(text) for text in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(own) for own in ids]})
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("ids", "decoded")]
     row, coded = F.struct(*kept).alias("row"), convert("text").alias("coded")

@@ -39,11 +39,11 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from martlet.llm.byte_hashes import GOLDEN, PartHashes, mixed, slices
 from martlet.llm.components import components
-from martlet.llm.staging import staged, table
+from martlet.llm.staging import in_parts, staged, table
 
 WORDS = 3
 LEAST = 90
@@ -74,28 +74,26 @@ def digest(runs: np.ndarray) -> bytes:
     return hashlib.md5(np.sort(runs).tobytes(), usedforsecurity=False).digest()
 
 
-@F.pandas_udf(BinaryType())
-def digest_of(sets: pd.Series) -> pd.Series:
-    return sets.map(digest, na_action="ignore")
-
-
 @F.pandas_udf(StructType().add("key", "binary").add("size", "integer").add("counted", ArrayType(LongType())))
-def described(texts: pd.Series) -> pd.DataFrame:
+def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """A digest of each text's set, its size, and the quarter of its runs that is counted over all texts."""
-    rows = [(digest(runs), len(runs), runs[runs % COUNTED_SHARE == 0]) for runs in run_sets(texts)]
-    return pd.DataFrame(rows, columns=["key", "size", "counted"])
+    for texts in in_parts(batches):
+        rows = [(digest(runs), len(runs), runs[runs % COUNTED_SHARE == 0]) for runs in run_sets(texts)]
+        yield pd.DataFrame(rows, columns=["key", "size", "counted"])
 
 
-def whole_sets(chosen: np.ndarray) -> Callable[[Column, Column], Column]:
-    """A function for all runs of each text; texts whose bit is not set in ``chosen`` give null."""
+def whole_sets(chosen: np.ndarray) -> Callable[[Column], Column]:
+    """A function for all runs of each text; ``text, bit`` whose bit is not set in ``chosen`` give null."""
 
     @F.pandas_udf(ArrayType(LongType()))
-    def collect(texts: pd.Series, bits: pd.Series) -> pd.Series:
-        wanted = np.flatnonzero(chosen[bits.to_numpy() >> 6] >> (bits.to_numpy() & 63) & 1)
-        out: list[np.ndarray | None] = [None] * len(texts)
-        for i, runs in zip(wanted, run_sets(texts.iloc[wanted])):
-            out[i] = np.sort(runs)
-        return pd.Series(out, dtype=object)
+    def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        for rows in in_parts(batches):
+            bits = rows["bit"].to_numpy()
+            wanted = np.flatnonzero(chosen[bits >> 6] >> (bits & 63) & 1)
+            out: list[np.ndarray | None] = [None] * len(rows)
+            for i, runs in zip(wanted, run_sets(rows["text"].iloc[wanted])):
+                out[i] = np.sort(runs)
+            yield pd.Series(out, dtype=object)
 
     return collect
 
@@ -122,11 +120,12 @@ def with_possible_partners(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, copies, runs`` of the nodes that have enough runs in common with others."""
     shared = with_other_holders(nodes.select("node", F.explode("counted").alias("run"))).groupBy("node").agg(F.count("*").alias("shared"))
     enough = F.coalesce("shared", F.lit(0)) >= F.size("counted") - spare(F.col("size"))
-    left = staged(nodes.join(shared, "node", "left").where(enough).select("node", "key", "copies", "first"), "possible-nodes")
+    left = staged(nodes.join(shared, "node", "left").where(enough).select("node", "copies", "holder"), "possible-nodes")
     # The bitmap keeps most other texts from being split and sent; the join is exact.
-    texts = docs.select("doc_id", whole_sets(bits_of(left.select("first")))("text", bit_of(F.col("doc_id"))).alias("runs"))
-    found = texts.where("runs is not null").join(left, texts["doc_id"].eqNullSafe(left["first"]))
-    return staged(found.where(digest_of(F.col("runs")) == F.col("key")).select("node", "copies", "runs"), "possible-sets")
+    sets = whole_sets(bits_of(left.select("holder.doc_id")))(F.struct("text", bit_of(F.col("doc_id")).alias("bit")))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sets.alias("runs")).where("runs is not null")
+    same = texts["doc_id"].eqNullSafe(left["holder.doc_id"]) & (texts["text_hash"] == left["holder.text_hash"])
+    return staged(texts.join(left, same).select("node", "copies", "runs"), "possible-sets")
 
 
 def with_other_holders(runs: DataFrame) -> DataFrame:
@@ -264,9 +263,13 @@ def links(sets: DataFrame) -> DataFrame:
 def linked(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` of every document; a component is named by its smallest id."""
     docs = docs.select("doc_id", "text")
-    marked = staged(docs.select("doc_id", described("text").alias("set")).select("doc_id", "set.*"), "described-sets")
+    marked = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), described("text").alias("set"))
+    marked = staged(marked.select("doc_id", "text_hash", "set.*"), "described-sets")
     nodes = marked.where("size > 0").groupBy("key", "size").agg(
-        F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.any_value("counted").alias("counted")
+        F.min("doc_id").alias("first"),
+        F.min(F.struct("doc_id", "text_hash")).alias("holder"),
+        F.count("*").alias("copies"),
+        F.any_value("counted").alias("counted"),
     )
     nodes = staged(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
     found = components(links(with_possible_partners(docs, nodes)))

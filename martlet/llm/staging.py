@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.sources.paths import fresh_folder
 
+ROWS_AT_ONCE = 500
+
+
+def in_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The rows of all batches, a few hundred at a time, so that what is made of long texts stays small."""
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.iloc[first : first + ROWS_AT_ONCE]
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and return the rows read back.
