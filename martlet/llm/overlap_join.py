@@ -123,7 +123,7 @@ def with_possible_partners(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     left = staged(nodes.join(shared, "node", "left").where(enough).select("node", "copies", "holder"), "possible-nodes")
     # The bitmap keeps most other texts from being split and sent; the join is exact.
     sets = whole_sets(bits_of(left.select("holder.doc_id")))(F.struct("text", bit_of(F.col("doc_id")).alias("bit")))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sets.alias("runs")).where("runs is not null")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sets.alias("runs"))
     same = texts["doc_id"].eqNullSafe(left["holder.doc_id"]) & (texts["text_hash"] == left["holder.text_hash"])
     return staged(texts.join(left, same).select("node", "copies", "runs"), "possible-sets")
 
