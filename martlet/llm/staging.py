@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.sources.paths import fresh_folder
@@ -12,11 +13,16 @@ from martlet.sources.paths import fresh_folder
 ROWS_AT_ONCE = 500
 
 
-def in_parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """The rows of all batches, a few hundred at a time, so that what is made of long texts stays small."""
+def in_parts(batches: Iterator[pd.Series | pd.DataFrame]) -> Iterator[pd.Series | pd.DataFrame]:
+    """The rows of all batches, a few hundred at a time, so that what is made of long texts stays small.
+
+    Workers are used again for later tasks, so memory that Arrow no longer needs for a batch is given back at once.
+    """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         for first in range(0, len(batch), ROWS_AT_ONCE):
             yield batch.iloc[first : first + ROWS_AT_ONCE]
+    pa.default_memory_pool().release_unused()
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
