@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -42,10 +43,10 @@ RECORD = "page_id long, url string, record_type string, payload_bytes long, payl
 
 
 def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    """File system and path for a Hadoop-style location; ``file:`` may have one or three slashes."""
+    """File system and path for a Hadoop-style location; ``file:`` may have one or three slashes, ``s3a:`` and ``s3n:`` are S3."""
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(path)
+    return (fs.LocalFileSystem(), path) if path.startswith("/") else fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def _name(page_id: int | None) -> str:
@@ -117,7 +118,7 @@ def write_archive(path: str, records: list[bytes]) -> None:
     frame, trained = dictionary_frame(sample)
     compress = zstandard.ZstdCompressor(level=3, dict_data=trained).compress
     system, where = _filesystem(path)
-    with system.open_output_stream(where) as out:
+    with system.open_output_stream(where, compression=None) as out:
         out.write(frame)
         for r in records:
             out.write(compress(r))
@@ -126,11 +127,14 @@ def write_archive(path: str, records: list[bytes]) -> None:
 def read_archive(path: str) -> Iterator[tuple]:
     """The records of one archive in order, decompressed frame by frame."""
     system, where = _filesystem(path)
-    with system.open_input_stream(where) as source:
+    with system.open_input_stream(where, compression=None) as source:
         magic, length = struct.unpack("<II", source.read(8))
         if magic != DICTIONARY_MAGIC:
             raise ValueError(f"{path} has no leading dictionary frame")
-        context = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(source.read(length)))
+        content = source.read(length)
+        if content.startswith(zstandard.FRAME_HEADER):
+            content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+        context = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
         data = source.read(CHUNK)
         while data:
             frame, parts = context.decompressobj(), []

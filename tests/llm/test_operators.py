@@ -6,9 +6,11 @@ import hashlib
 import os
 import random
 import re
+import struct
 
 import numpy as np
 import pytest
+import zstandard
 
 import corpus_pipeline
 from martlet.llm import bpe, fingerprints, mixing, near_duplicates, private_data, quality, repeats, toxicity, warc, web_text
@@ -131,10 +133,23 @@ def test_damaged_archives_are_refused(tmp_path):
     path = str(tmp_path / "a.warc.zst")
     payload = words(8, 50).encode()
     warc.write_archive(path, [warc.record(1, "u", payload, hashlib.sha1(b"other").hexdigest(), None, "2020-01-01T00:00:00Z")])
+    with open(path, "rb") as archive:
+        assert int.from_bytes(archive.read(4), "little") == warc.DICTIONARY_MAGIC
     with pytest.raises(ValueError):
         list(warc.read_archive(path))
 
 
+def test_archives_with_a_compressed_dictionary_are_read(tmp_path):
+    payload = words(8, 50).encode()
+    raw = warc.record(1, "u", payload, hashlib.sha1(payload).hexdigest(), None, "2020-01-01T00:00:00Z")
+    _, trained = warc.dictionary_frame([words(i, 40).encode() for i in range(400)])
+    packed = zstandard.compress(trained.as_bytes())
+    head = struct.pack("<II", warc.DICTIONARY_MAGIC, len(packed)) + packed
+    path = tmp_path / "a.warc.zst"
+    path.write_bytes(head + zstandard.ZstdCompressor(dict_data=trained).compress(raw))
+    assert [r[-1] for r in warc.read_archive(str(path))] == [payload]
+
+
 def test_targets_share_what_full_sources_leave(spark):
     sizes = [("a", 1000), ("b", 10), ("c", 100), (None, 500), ("z", 0)]
     got = {r.source: r.target for r in mixing.source_targets(spark.createDataFrame(sizes, "source string, source_size long")).collect()}
