@@ -75,7 +75,8 @@ def batch_writer(partials_path: str, marts_path: str, articles: DataFrame, membe
             .withColumn("bucket", F.pmod(F.xxhash64("customer_id"), F.lit(BUCKETS)).cast("int"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        # One file per bucket: otherwise every task writes a small one into each.
+        fresh.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "bucket", "batch_id"
         ).parquet(partials_path)
         stored = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path)
@@ -105,7 +106,7 @@ def start_loyalty_stream(
     members: DataFrame,
     currency: str = "BYN",
     level: int = 3,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start keeping the loyalty mart of purchases landing in ``landing`` current."""

@@ -41,6 +41,18 @@ def test_late_row_revises_later_streaks(spark, scratch):
     assert sorted(now.collect()) == sorted(expected.collect())
 
 
+def test_files_landed_together_are_one_batch_with_one_file_per_bucket(spark, scratch):
+    purchases, articles, members = golden_tables(spark)
+    landing, partials, mart, checkpoint = (os.path.join(scratch, name) for name in ("landing", "partials", "marts", "ck"))
+    purchases.repartition(5).write.parquet(landing)
+    L.start_loyalty_stream(spark, landing, partials, mart, checkpoint, articles, members, "USD", 3).awaitTermination()
+    folders = [files for _, _, files in os.walk(partials) if any(f.endswith(".parquet") for f in files)]
+    assert all(sum(f.endswith(".parquet") for f in files) == 1 for files in folders)
+    assert {r.batch_id for r in spark.read.parquet(mart).select("batch_id").distinct().collect()} == {0}
+    expected = marts.loyalty_mart_history(purchases, articles, members, "USD", 3)
+    assert sorted(L.current_loyalty_mart(spark, mart).collect()) == sorted(expected.collect())
+
+
 def test_word_stream_counts_each_file_once(spark, scratch):
     # Made-up review files landing in two drops; one hidden file never counts.
     rows = [
