@@ -59,3 +59,7 @@ def test_single_month_aggregate_shuffles_on_customer_only(spark):
     text = plan_text(marts.customer_mart_from_tables(spark, data_dir("sf0.001")))
     assert "hashpartitioning(customer_id#" in text
     assert "hashpartitioning(2019" not in text
+
+
+def test_purchase_scan_parses_each_rate_text_once(spark):
+    assert plan_text(measures.purchase_scan_from_tables(spark, data_dir("sf0.001"))).count("from_json") == 1
