@@ -1,7 +1,7 @@
 """CSV exports of marts, and marts built from the shop's own CSV exports.
 
-The mart is written by the executors straight to the caller's path, one part
-file per task with a header each; nothing passes through the driver.  A NULL
+The mart is written by the executors straight to the caller's path, in part
+files with a header each; nothing passes through the driver.  A NULL
 is an empty field, and an existing path is refused and left unchanged.
 """
 
@@ -33,9 +33,13 @@ FAITHFUL = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 """Options under which text with white space, quotes and line ends reads back as it was."""
 
 
+ROWS_PER_FILE = 250_000
+"""Fields may hold line ends, so a file is read by one task; this bounds what that task reads."""
+
+
 def write_mart_csv(mart: DataFrame, path: str) -> None:
-    """Write with a header; fail without writing when ``path`` exists."""
-    mart.write.mode("errorifexists").options(header=True, **FAITHFUL).csv(path)
+    """Write with a header, in files of bounded size; fail without writing when ``path`` exists."""
+    mart.write.mode("errorifexists").options(header=True, maxRecordsPerFile=ROWS_PER_FILE, **FAITHFUL).csv(path)
 
 
 EMPTY_MARK = "\u0001"

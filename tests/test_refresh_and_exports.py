@@ -116,3 +116,12 @@ def test_rows_that_stop_a_run_are_set_aside(spark, scratch):
     assert passed.columns == purchases.columns and passed.count() == len(cases) - len(got)
     _, articles, members = golden_tables(spark)
     assert marts.currency_mart(passed, articles, members, "2019-08-31", "BYN").count() == passed.count()
+
+
+def test_large_exports_are_written_as_several_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(exports, "ROWS_PER_FILE", 3)
+    purchases = golden_tables(spark)[0].drop("loaded_at").coalesce(1)
+    path = os.path.join(scratch, "purchases")
+    exports.write_mart_csv(purchases, path)
+    assert sum(name.endswith(".csv") for name in os.listdir(path)) == -(-purchases.count() // 3)
+    assert sorted(T.read_csv_export(spark, path, "purchases").collect()) == sorted(purchases.collect())
