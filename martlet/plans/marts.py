@@ -88,6 +88,15 @@ def _with_members(per_customer: DataFrame, members: DataFrame) -> DataFrame:
     return join_customers(per_customer, T.member_dimension(members))
 
 
+def with_short_ids(table: DataFrame) -> DataFrame:
+    """``customer_id`` as ``short_id``, for queries that send the whole history over the network."""
+    return table.withColumn("customer_id", C.short_id(F.col("customer_id")))
+
+
+def with_long_ids(table: DataFrame) -> DataFrame:
+    return table.withColumn("customer_id", C.long_id(F.col("customer_id")))
+
+
 def customer_mart(purchases: DataFrame, articles: DataFrame, members: DataFrame, month) -> DataFrame:
     """Customer mart of one month (any day names it), prices as written."""
     m = month_end(month)

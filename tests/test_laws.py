@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from martlet.functions import columns as C
 from martlet.functions.months import month_range
 from martlet.operators.streaks import streak_step
 from martlet.plans import backfill, marts, measures, text_jobs
@@ -87,3 +88,12 @@ def test_stale_months_rebuild_only_stale(spark):
     got = {(r.dm_currency, r.part_date, r.refreshed) for r in refreshed.select("dm_currency", "part_date", "refreshed").distinct().collect()}
     assert {(c, d) for c, d, f in got if f} == stale_keys
     assert all(not f for c, d, f in got if (c, d) not in stale_keys)
+
+
+def test_short_ids_differ_and_read_back(spark):
+    ids = ["00ab", "00AB", "0ab", "ab", "", "\x00", "\x01ab", "\u00e9", "n/a", "f" * 64, None]
+    short = C.short_id(F.col("id"))
+    got = spark.createDataFrame([(i,) for i in ids], "id string").select("id", short.alias("short"), C.long_id(short).alias("long")).collect()
+    assert all(r.id == r.long for r in got)
+    assert len({r.short and bytes(r.short) for r in got}) == len(ids)
+    assert max(len(r.short) for r in got if r.short) == 33

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from martlet.plans import backfill, marts, measures, text_jobs
+from martlet.plans import backfill, marts, measures, sales_report, text_jobs
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
@@ -63,3 +63,7 @@ def test_single_month_aggregate_shuffles_on_customer_only(spark):
 
 def test_purchase_scan_parses_each_rate_text_once(spark):
     assert plan_text(measures.purchase_scan_from_tables(spark, data_dir("sf0.001"))).count("from_json") == 1
+
+
+def test_sales_report_counts_customers_without_sending_them_for_every_total(spark):
+    assert "Expand" not in plan_text(sales_report.sales_report_from_tables(spark, data_dir("sf0.001")))
