@@ -130,12 +130,9 @@ def currency_mart_history(
 ) -> DataFrame:
     """Currency mart of every month from ``first_month`` on, in one pass."""
     cur = currency.upper()
-    rows = priced_rows(T.since_filter(purchases, first_month), articles, cur)
-    return (
-        _with_members(A.customer_month_aggregate(rows), members)
-        .withColumn("dm_currency", F.lit(cur))
-        .select(*CURRENCY_MART_COLUMNS)
-    )
+    rows = priced_rows(with_short_ids(T.since_filter(purchases, first_month)), articles, cur)
+    mart = _with_members(A.customer_month_aggregate(rows), with_short_ids(members)).withColumn("dm_currency", F.lit(cur))
+    return with_long_ids(mart.select(*CURRENCY_MART_COLUMNS))
 
 
 def currency_mart_all_targets(

@@ -65,5 +65,15 @@ def test_purchase_scan_parses_each_rate_text_once(spark):
     assert plan_text(measures.purchase_scan_from_tables(spark, data_dir("sf0.001"))).count("from_json") == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        marts.currency_mart_history_from_tables,
+    ],
+)
+def test_whole_histories_send_short_customer_ids(spark, query):
+    assert "unhex(customer_id" in plan_text(query(spark, data_dir("sf0.001")))
+
+
 def test_sales_report_counts_customers_without_sending_them_for_every_total(spark):
     assert "Expand" not in plan_text(sales_report.sales_report_from_tables(spark, data_dir("sf0.001")))
