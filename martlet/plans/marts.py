@@ -226,9 +226,9 @@ def loyalty_mart_history(
     """
     level = check_level(level)
     cur = currency.upper()
-    rows = priced_rows(T.since_filter(purchases, first_month), articles, cur)
+    rows = priced_rows(with_short_ids(T.since_filter(purchases, first_month)), articles, cur)
     per_month = streak_window(A.customer_month_aggregate(rows, favourite_group=True))
-    return loyalty_columns(per_month, members, level, cur)
+    return with_long_ids(loyalty_columns(per_month, with_short_ids(members), level, cur))
 
 
 def loyalty_months(
