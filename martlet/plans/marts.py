@@ -108,8 +108,8 @@ def customer_mart_history(
     purchases: DataFrame, articles: DataFrame, members: DataFrame, first_month=FIRST_MONTH
 ) -> DataFrame:
     """Customer mart of every month from ``first_month`` on, in one pass."""
-    rows = priced_rows(T.since_filter(purchases, first_month), articles, None)
-    return _with_members(A.customer_month_aggregate(rows), members).select(*CUSTOMER_MART_COLUMNS)
+    rows = priced_rows(with_short_ids(T.since_filter(purchases, first_month)), articles, None)
+    return with_long_ids(_with_members(A.customer_month_aggregate(rows), with_short_ids(members)).select(*CUSTOMER_MART_COLUMNS))
 
 
 def currency_mart(
