@@ -180,10 +180,11 @@ def loyalty_marts_for_pairs(
     pairs = [(cur, m) for cur, m in pairs if m >= month_end(first_month)]
     if not pairs:
         return purchases.sparkSession.createDataFrame([], LOYALTY_STORE_SCHEMA).select(*M.LOYALTY_MART_COLUMNS)
+    purchases, members = M.with_short_ids(purchases), M.with_short_ids(members)
     per_customer = measures_for_pairs(purchases, articles, pairs, favourite_group=True)
     history = T.months_filter(purchases, first_month, max(m for _, m in pairs))
     rows = per_customer.join(streak_window(M.customer_months(history)), A.KEYS)
-    return M.loyalty_columns(rows, members, M.check_level(level), F.col("dm_currency"))
+    return M.with_long_ids(M.loyalty_columns(rows, members, M.check_level(level), F.col("dm_currency")))
 
 
 def backfill_currency_mart(

@@ -71,6 +71,7 @@ def test_purchase_scan_parses_each_rate_text_once(spark):
         marts.currency_mart_history_from_tables,
         marts.loyalty_mart_history_from_tables,
         marts.customer_mart_history_from_tables,
+        backfill.loyalty_store_refresh_from_tables,
     ],
 )
 def test_whole_histories_send_short_customer_ids(spark, query):
