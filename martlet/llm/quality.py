@@ -24,10 +24,11 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.staging import in_parts, staged, table
+from martlet.llm.staging import arrow_parts, staged, table
 
 ORDER = 4
 BITS = 6
@@ -38,6 +39,8 @@ SCORED_WORDS = 100_000
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
+NAMES = [measure.split()[0] for measure in MEASURES.split(", ")]
+KINDS = [pa.int64()] * (len(NAMES) - 1) + [pa.float64()]
 
 
 def character_classes() -> np.ndarray:
@@ -73,23 +76,24 @@ def word_grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def word_counts(docs: DataFrame) -> DataFrame:
     """``lang, word, n``: how often each word occurs in each language, over all documents."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = {}
 
-        def flush() -> pd.DataFrame:
-            rows = [(lang, word, n) for lang, own in counts.items() for word, n in own.items()]
-            counts.clear()
-            return pd.DataFrame(rows, columns=["lang", "word", "n"])
+        def flush() -> Iterator[pa.RecordBatch]:
+            while counts:
+                lang, own = counts.popitem()
+                columns = [pa.repeat(lang, len(own)), pa.array(own.keys(), pa.binary()), pa.array(own.values(), pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "word", "n"])
 
-        for batch in in_parts(batches):
-            for lang, text in zip(batch["lang"], batch["text"]):
+        for batch in arrow_parts(batches):
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 own = counts.setdefault(lang or "", Counter())
                 own.update((text or "").encode("utf-8", "replace").split())
                 if sum(map(len, counts.values())) >= WORDS_AT_ONCE:
-                    yield flush()
-        yield flush()
+                    yield from flush()
+        yield from flush()
 
-    return docs.select("lang", "text").mapInPandas(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    return docs.select("lang", "text").mapInArrow(count, "lang string, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n"))
 
 
 def gram_counts(words: DataFrame) -> DataFrame:
@@ -188,7 +192,7 @@ class Numbers(dict):
         return number
 
 
-def scored_batches(batches: Iterator[pd.Series], models: dict) -> Iterator[tuple]:
+def scored_batches(batches: Iterator[pa.Array], models: dict) -> Iterator[tuple]:
     """Per batch the texts, their words' numbers per text, and the log probability of each number.
 
     Numbers are kept between batches up to ``SCORED_WORDS`` distinct words.
@@ -197,7 +201,7 @@ def scored_batches(batches: Iterator[pd.Series], models: dict) -> Iterator[tuple
     for batch in batches:
         if len(numbers) > SCORED_WORDS:
             numbers, scores = Numbers(), np.zeros(0)
-        texts = [text or "" for text in batch]
+        texts = [text or "" for text in batch.to_pylist()]
         split = (text.encode("utf-8", "replace").split() for text in texts)
         words = [np.array([numbers[w] for w in own], np.int64) for own in split]
         if new := list(islice(numbers, len(scores), None)):
@@ -216,15 +220,15 @@ def measures(docs: DataFrame, models: dict[str, list[tuple[np.ndarray, ...]]]) -
     """
     shipped = docs.sparkSession.sparkContext.broadcast(models)
 
-    @F.pandas_udf(MEASURES)
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts, words, scores in scored_batches(in_parts(batches), shipped.value):
+    @F.arrow_udf(MEASURES)
+    def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts, words, scores in scored_batches(arrow_parts(batches), shipped.value):
             rows = []
             for text, own in zip(texts, words):
                 chars = len(text) - sum(map(text.count, SPACES))
                 logs = -scores[own].sum() / (chars + len(own)) if len(own) else None
                 rows.append((len(own), chars, sum(map(text.count, SYMBOLS)), repeated_lines(text), repeated_words(own), logs))
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in MEASURES.split(", ")])
+            yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), KINDS)], names=NAMES)
 
     return measure("text")
 

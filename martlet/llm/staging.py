@@ -13,6 +13,15 @@ from martlet.sources.paths import fresh_folder
 ROWS_AT_ONCE = 500
 
 
+def arrow_parts(batches: Iterator[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
+    """As ``in_parts``, for Arrow data: a batch's texts never stand in memory as Python strings all at once."""
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+    pa.default_memory_pool().release_unused()
+
+
 def in_parts(batches: Iterator[pd.Series | pd.DataFrame]) -> Iterator[pd.Series | pd.DataFrame]:
     """The rows of all batches, a few hundred at a time, so that what is made of long texts stays small.
 

@@ -9,11 +9,12 @@ import re
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 
 import corpus_pipeline
-from martlet.llm import bpe, fingerprints, mixing, near_duplicates, private_data, quality, repeats, toxicity, warc, web_text
+from martlet.llm import bpe, fingerprints, mixing, near_duplicates, private_data, quality, repeats, staging, toxicity, warc, web_text
 from martlet.llm.components import components
 from martlet.llm.suffix_arrays import by_doubling, common_prefixes, suffix_array
 from martlet.sources.paths import fresh_folder
@@ -327,6 +328,18 @@ def test_quality_measures_match_their_definitions():
     assert quality.repeated_lines("a\n\n \na\nb\na") == 2
 
 
+def test_long_batches_of_texts_are_taken_in_parts():
+    texts = pa.array([None, *map(str, range(2 * staging.ROWS_AT_ONCE))])
+    parts = [part.to_pylist() for part in staging.arrow_parts(iter([texts, texts[:0]]))]
+    assert max(map(len, parts)) == staging.ROWS_AT_ONCE and sum(parts, []) == texts.to_pylist()
+
+
+def test_words_are_counted_per_language(spark):
+    docs = spark.createDataFrame([("a b a", "en"), ("a", None), (None, "en"), ("a\nc", "en")], "text string, lang string")
+    got = {(r.lang, bytes(r.word)): r.n for r in quality.word_counts(docs).collect()}
+    assert got == {("en", b"a"): 3, ("en", b"b"): 1, ("en", b"c"): 1, ("", b"a"): 1}
+
+
 def test_quality_rules_reject_noise_and_keep_prose(spark):
     noise = [" ".join(f"{w.upper()}$$##" for w in words(i, 80).split()) for i in range(5)]
     rows = [(i, words(i + 20, 100), "en") for i in range(120)] + [(500 + i, t, "en") for i, t in enumerate(noise)]
