@@ -5,6 +5,8 @@ partner holds all but a tenth of a set's runs, so the search asks which sets
 occur in at least that many of its inverted lists.  It merges the shorter lists
 on a heap, skipping ahead where too few lists are left to reach the number, and
 looks the sets found there up in the few long lists by binary search.
+What most sets of a block hold is listed by those that lack it, so that near copies
+meet in the lists of what sets them apart and not in hundreds of lists of all.
 
 The lists are dealt over tasks so that possible partners meet:
 
@@ -118,9 +120,11 @@ def spare(size: Column) -> Column:
 
 def with_possible_partners(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, copies, runs`` of the nodes that have enough runs in common with others."""
-    shared = with_other_holders(nodes.select("node", F.explode("counted").alias("run"))).groupBy("node").agg(F.count("*").alias("shared"))
-    enough = F.coalesce("shared", F.lit(0)) >= F.size("counted") - spare(F.col("size"))
-    left = staged(nodes.join(shared, "node", "left").where(enough).select("node", "copies", "holder"), "possible-nodes")
+    # A run of one node names that node, so nothing has to be joined to count these.
+    holders = nodes.select("node", F.explode("counted").alias("run")).repartition("run").groupBy("run")
+    alone = holders.agg(F.min("node").alias("node"), F.max("node").alias("most")).where("node = most").groupBy("node").agg(F.count("*").alias("alone"))
+    enough = F.coalesce("alone", F.lit(0)) <= spare(F.col("size"))
+    left = staged(nodes.join(alone, "node", "left").where(enough).select("node", "copies", "holder"), "possible-nodes")
     # The bitmap keeps most other texts from being split and sent; the join is exact.
     sets = whole_sets(bits_of(left.select("holder.doc_id")))(F.struct("text", bit_of(F.col("doc_id")).alias("bit")))
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), sets.alias("runs"))
@@ -153,39 +157,65 @@ def cell_members(sets: DataFrame) -> DataFrame:
 
 
 class InvertedLists:
-    """For every run of some sets, the sets that hold it."""
+    """For every run of some sets, the sets that differ from most others in it.
+
+    That is those that hold the run or, if more than half of all hold it, those that
+    lack it.  Near copies then stand in few lists, and in short ones.
+    """
 
     def __init__(self, sets: list[np.ndarray]):
+        n = len(sets)
         self.sizes = np.array([len(runs) for runs in sets])
-        self.runs, numbers, self.lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.runs, numbers, lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owners = np.repeat(np.arange(n), self.sizes)
+        self.usual = 2 * lengths > n
+        self.most_hold = np.flatnonzero(self.usual)
+        lacking = np.ones((len(self.most_hold), n), bool)
+        held = self.usual[numbers]
+        lacking[np.searchsorted(self.most_hold, numbers[held]), owners[held]] = False
+        runs, without = np.nonzero(lacking)
         # One sorted array holds all lists: the number of the run above that of the set.
-        self.entries = np.sort(numbers << 32 | np.repeat(np.arange(len(sets)), self.sizes))
+        self.entries = np.sort(np.r_[numbers[~held] << 32 | owners[~held], self.most_hold[runs] << 32 | without])
+        self.lengths = np.bincount(self.entries >> 32, minlength=len(self.runs))
         self.starts = np.cumsum(self.lengths) - self.lengths
+        self.unusual = np.bincount(self.entries & 0xFFFFFFFF, minlength=n)
 
     def partners(self, runs: np.ndarray) -> list[int]:
         """Numbers of the sets that are similar enough to ``runs``."""
         size = len(runs)
-        needed = size - size * (100 - LEAST) // 100
         numbers = np.minimum(np.searchsorted(self.runs, runs), len(self.runs) - 1)
         numbers = numbers[self.runs[numbers] == runs]
+        usual = self.usual[numbers]
+        lacking = np.setdiff1d(self.most_hold, numbers[usual], assume_unique=True)
+        unusual = size - int(usual.sum()) + len(lacking)
+        numbers = np.r_[numbers[~usual], lacking]
+        # A partner differs in a ninth of the runs at most, so it shares all other peculiarities.
+        needed = unusual - size * (100 - LEAST) // LEAST
         if len(numbers) < needed:
             return []
-        numbers = numbers[np.argsort(self.lengths[numbers], kind="stable")]
+        if needed > 0:
+            sets, counts, long = self.candidates(numbers[np.argsort(self.lengths[numbers], kind="stable")], needed)
+        else:
+            sets, counts, long = np.arange(len(self.sizes)), np.zeros(len(self.sizes), np.int64), numbers
+        wanted = long[:, None] << 32 | sets
+        if wanted.size and len(self.entries):
+            places = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
+            counts = counts + (self.entries[places] == wanted).sum(0)
+        different = unusual + self.unusual[sets] - 2 * counts
+        return sets[(100 + LEAST) * different <= (100 - LEAST) * (size + self.sizes[sets])].tolist()
+
+    def candidates(self, numbers: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sets that can stand in ``needed`` of the lists, in how many short ones they do, and the long lists left to look up."""
         # More long lists leave less to merge and more to look up; the longest list tells what pays off.
         longest = int(self.lengths[numbers[-1]])
         n_long = min(needed - 1, int(needed / (LONG_LISTS * np.log2(longest + 1) + 1)))
         short, long = np.split(numbers, [len(numbers) - n_long])
-        lists = [self.entries[a : a + n] & 0xFFFFFFFF for a, n in zip(self.starts[short], self.lengths[short])]
+        lists = [self.entries[a : a + n] & 0xFFFFFFFF for a, n in zip(self.starts[short], self.lengths[short]) if n]
+        if needed - n_long == 1 and lists:
+            # Where one list is enough, nothing can be skipped.
+            return *np.unique(np.concatenate(lists), return_counts=True), long
         found = dict(often_listed([own.tolist() for own in lists], needed - n_long))
-        if not found:
-            return []
-        sets, counts = np.array(list(found)), np.array(list(found.values()))
-        alike = (100 * self.sizes[sets] >= LEAST * size) & (100 * size >= LEAST * self.sizes[sets])
-        sets, counts = sets[alike], counts[alike]
-        wanted = long[:, None] << 32 | sets
-        places = np.minimum(np.searchsorted(self.entries, wanted), len(self.entries) - 1)
-        counts += (self.entries[places] == wanted).sum(0)
-        return sets[100 * counts >= LEAST * (size + self.sizes[sets] - counts)].tolist()
+        return np.array(list(found), np.int64), np.array(list(found.values()), np.int64), long
 
 
 def often_listed(lists: list[list[int]], needed: int) -> Iterator[tuple[int, int]]:

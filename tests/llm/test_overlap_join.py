@@ -88,3 +88,18 @@ def test_partners_are_found_whatever_share_of_lists_is_long(monkeypatch):
         monkeypatch.setattr(overlap_join, "LONG_LISTS", weight)
         lists = overlap_join.InvertedLists(sets)
         assert [sorted(lists.partners(a)) for a in sets] == want
+
+
+def test_near_copies_stand_in_few_lists():
+    """Many copies edited in different places: their lists hold the edits, not the text that all share."""
+    rng = np.random.default_rng(8)
+    sets = []
+    for _ in range(200):
+        runs = np.arange(300)
+        runs[rng.integers(0, 300, rng.integers(5, 25))] += 1000 * (1 + rng.integers(0, 50))
+        sets.append(np.unique(runs))
+    lists = overlap_join.InvertedLists(sets)
+    assert len(lists.entries) < sum(map(len, sets)) / 5
+    for a in sets[:40]:
+        want = [j for j, b in enumerate(sets) if 100 * len(np.intersect1d(a, b)) >= 90 * len(np.union1d(a, b))]
+        assert sorted(lists.partners(a)) == want
