@@ -26,20 +26,21 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from martlet.llm.byte_hashes import GOLDEN, ODD, PartHashes, mixed, slices
 from martlet.llm.components import components
-from martlet.llm.staging import staged, table
+from martlet.llm.staging import arrow_parts, staged, table
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
 PERIOD = 4.0
+TEXT_AT_ONCE = 1 << 18
 IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 PLACES = GOLDEN ** np.arange(1, SHINGLE + 1, dtype=np.uint64)
 
@@ -105,39 +106,42 @@ def dart_signatures(elements: np.ndarray, counts: np.ndarray, weights: np.ndarra
     return signatures
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def band_keys(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(ArrayType(LongType()))
+def band_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """One hash per band of the signature; none for texts without words."""
-    out = []
-    for own in slices(in_utf8(texts)):
-        runs, counts = shingles(own)
-        rows = dart_signatures(runs, counts).reshape(len(own), BANDS, ROWS)
-        keys = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(own), 1), np.uint64)
-        for i in range(ROWS):
-            keys = mixed(keys * GOLDEN + rows[:, :, i])
-        out += [k if n else k[:0] for k, n in zip(keys.view(np.int64), counts)]
-    return pd.Series(out, dtype=object)
-
-
-@F.pandas_udf(DoubleType())
-def similarity(a: pd.Series, b: pd.Series) -> pd.Series:
+    for texts in arrow_parts(batches):
+        out = []
+        for own in slices(in_utf8(texts.to_pylist()), TEXT_AT_ONCE):
+            runs, counts = shingles(own)
+            rows = dart_signatures(runs, counts).reshape(len(own), BANDS, ROWS)
+            keys = np.arange(BANDS, dtype=np.uint64) + np.zeros((len(own), 1), np.uint64)
+            for i in range(ROWS):
+                keys = mixed(keys * GOLDEN + rows[:, :, i])
+            out += [k if n else k[:0] for k, n in zip(keys.view(np.int64), counts)]
+        yield pa.array(out, pa.list_(pa.int64()))
+
+
+@F.arrow_udf(DoubleType())
+def similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Exact Jaccard similarity of two texts' runs of words."""
-    sets = []
-    for own in slices(in_utf8(text for pair in zip(a, b) for text in pair)):
-        runs, counts = shingles(own)
-        sets += map(np.unique, np.split(runs, np.cumsum(counts)[:-1]))
-    pairs = ((len(x), len(y), len(np.intersect1d(x, y, assume_unique=True))) for x, y in zip(sets[::2], sets[1::2]))
-    return pd.Series([shared / max(x + y - shared, 1) for x, y, shared in pairs], dtype="float64")
+    for pairs in arrow_parts(pa.RecordBatch.from_arrays(list(pair), names=["a", "b"]) for pair in batches):
+        sets = []
+        for own in slices(in_utf8(text for pair in zip(*(side.to_pylist() for side in pairs.columns)) for text in pair), TEXT_AT_ONCE):
+            runs, counts = shingles(own)
+            sets += map(np.unique, np.split(runs, np.cumsum(counts)[:-1]))
+        sizes = ((len(x), len(y), len(np.intersect1d(x, y, assume_unique=True))) for x, y in zip(sets[::2], sets[1::2]))
+        yield pa.array([shared / max(x + y - shared, 1) for x, y, shared in sizes], pa.float64())
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def distinct_runs(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(ArrayType(LongType()))
+def distinct_runs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Hashes of the different runs of words of each text."""
-    out = []
-    for own in slices(in_utf8(texts)):
-        runs, counts = shingles(own)
-        out += [np.unique(r).view(np.int64) for r in np.split(runs, np.cumsum(counts)[:-1])]
-    return pd.Series(out, dtype=object)
+    for texts in arrow_parts(batches):
+        out = []
+        for own in slices(in_utf8(texts.to_pylist()), TEXT_AT_ONCE):
+            runs, counts = shingles(own)
+            out += [np.unique(r).view(np.int64) for r in np.split(runs, np.cumsum(counts)[:-1])]
+        yield pa.array(out, pa.list_(pa.int64()))
 
 
 def rare_run_pairs(texts: DataFrame, least: float) -> DataFrame:

@@ -36,6 +36,7 @@ LEAST_WORDS = 50
 BAND = 5.0
 WORDS_AT_ONCE = 150_000
 SCORED_WORDS = 100_000
+NEW_WORDS = 10_000
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
@@ -204,7 +205,8 @@ def scored_batches(batches: Iterator[pa.Array], models: dict) -> Iterator[tuple]
         texts = [text or "" for text in batch.to_pylist()]
         split = (text.encode("utf-8", "replace").split() for text in texts)
         words = [np.array([numbers[w] for w in own], np.int64) for own in split]
-        if new := list(islice(numbers, len(scores), None)):
+        rest = islice(numbers, len(scores), None)
+        while new := list(islice(rest, NEW_WORDS)):
             codes, owner = word_grams(new)
             distinct, where = np.unique(codes.astype(np.int32), return_inverse=True)
             fits = [np.bincount(owner, log_probabilities(m, distinct)[where], len(new)) for m in models.values()]

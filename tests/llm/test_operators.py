@@ -243,6 +243,17 @@ def test_near_duplicates_share_a_class(spark):
     assert {r.doc_id for r in near_duplicates.without_near_duplicates(docs).collect()} == {0, 50, 51, 53}
 
 
+def test_texts_are_compared_a_few_hundred_at_a_time():
+    """Results come out in parts, so what is made of a large batch of texts never stands in memory at once."""
+    texts = pa.array([f"made up text number {i} with a few more words" for i in range(staging.ROWS_AT_ONCE * 2 + 1)] + [None])
+    sizes = [staging.ROWS_AT_ONCE, staging.ROWS_AT_ONCE, 2]
+    for function in (near_duplicates.band_keys, near_duplicates.distinct_runs):
+        assert [len(part) for part in function.func(iter([texts]))] == sizes
+    parts = list(near_duplicates.similarity.func(iter([(texts, texts)])))
+    assert [len(part) for part in parts] == sizes
+    assert parts[0].to_pylist() == [1.0] * sizes[0] and parts[-1].to_pylist() == [1.0, 0.0]
+
+
 def test_all_near_duplicates_of_a_large_bucket_are_linked(spark):
     texts = [words(600 + i // 2, 100) + " end" * (i % 2) for i in range(120)]
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
