@@ -23,13 +23,12 @@ from functools import lru_cache
 from pathlib import Path
 from struct import pack, unpack
 
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from martlet.llm.staging import in_parts, table
+from martlet.llm.staging import arrow_parts, table
 
 LONG_PIECE = 200
 CACHED_CHUNKS = 300_000
@@ -148,12 +147,13 @@ def encode_and_decode(docs: DataFrame, path: str | None = None) -> DataFrame:
     """``docs`` with ``ids`` (packed token ids of the whole text) and ``decoded`` (their text)."""
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary(path))
 
-    @F.pandas_udf(StructType().add("ids", "binary").add("decoded", "string"))
-    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids binary, decoded string")
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(shipped.value)
-        for texts in in_parts(batches):
-            ids = [codec.encode(text) for text in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [codec.decode(own) for own in ids]})
+        for texts in arrow_parts(batches):
+            ids = [codec.encode(text) for text in texts.to_pylist()]
+            columns = [pa.array(ids, pa.binary()), pa.array(map(codec.decode, ids), pa.string())]
+            yield pa.StructArray.from_arrays(columns, names=["ids", "decoded"])
 
     kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("ids", "decoded")]
     row, coded = F.struct(*kept).alias("row"), convert("text").alias("coded")

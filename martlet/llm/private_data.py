@@ -22,11 +22,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm.staging import staged, table
+from martlet.llm.staging import arrow_parts, staged, table
 
 KINDS = ("email", "ip", "card", "phone", "term")
 GENERAL = {"email": "<email>", "ip": "<ip>", "card": "<card>", "phone": "<phone>", "term": "<term>"}
@@ -42,6 +42,7 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 FOUND = "array<struct<kind:string,start:int,end:int>>"
+FOUND_ARROW = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
 
 def luhn(digits: str) -> bool:
@@ -91,18 +92,21 @@ def contexts(docs: DataFrame) -> DataFrame:
     ``holder`` is a hash of the whole text.
     """
 
-    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    kinds = {"holder": pa.int64(), "entity": pa.string(), "term": pa.string(), "context": pa.string()}
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrow_parts(batches):
             rows = []
-            for holder, text in zip(batch["holder"], batch["text"]):
+            for holder, text in zip(batch["holder"].to_pylist(), batch["text"].to_pylist()):
                 for _, start, end in fixed_spans(text or ""):
                     before = text[max(0, start - 40 * NEAR) : start].split()[-NEAR:]
                     words = " ".join([*before, "", *text[end : end + 40 * NEAR].split()[:NEAR]]).lower()
                     rows += [(holder, text[start:end], term, words) for term in set(TERM.findall(words))]
-            yield pd.DataFrame(rows, columns=["holder", "entity", "term", "context"])
+            columns = zip(*rows) if rows else [()] * len(kinds)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], names=list(kinds))
 
     texts = docs.select(F.xxhash64("text").alias("holder"), "text")
-    found = texts.mapInPandas(near, "holder long, entity string, term string, context string")
+    found = texts.mapInArrow(near, "holder long, entity string, term string, context string")
     return found.select("holder", "entity", "term", F.xxhash64("context").alias("context"))
 
 
@@ -139,49 +143,67 @@ def disclosing_terms(docs: DataFrame, least: int = LEAST_CONTEXTS, disclosure: f
     return holders.join(chosen, "term", "left_semi").groupBy("doc_id").agg(F.collect_set("term").alias("terms"))
 
 
-def spans(text: Column, terms: Column) -> Column:
+def text_spans(text: str, terms: list[str] | None) -> list[tuple[str, int, int]]:
     """All spans of a text, fixed formats and disclosing terms, ordered by start and kind."""
+    found = fixed_spans(text)
+    if terms:
+        wanted = set(terms)
+        found += [("term", *m.span()) for m in TERM.finditer(text) if m[0].lower() in wanted]
+    return in_order(found)
+
+
+def general_text(text: str, found: list[tuple[str, int, int]]) -> str:
+    """The text with every span replaced by the name of its kind; overlapping spans become the first one's."""
+    parts, end = [], 0
+    for kind, start, own_end in found:
+        if start >= end:
+            parts += text[end:start], GENERAL[kind]
+        end = max(end, own_end)
+    return "".join([*parts, text[end:]])
+
+
+def texts_and_terms(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[list[tuple[str | None, list[str] | None]]]:
+    """Texts with their disclosing terms, a few hundred at a time."""
+    for part in arrow_parts(pa.RecordBatch.from_arrays(list(columns), names=["text", "terms"]) for columns in batches):
+        yield list(zip(part["text"].to_pylist(), part["terms"].to_pylist()))
+
+
+def spans(text: Column, terms: Column) -> Column:
+    """The ``text_spans`` of every text."""
 
-    @F.pandas_udf(FOUND)
-    def find(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, listed in batches:
-            out = []
-            for text, own in zip((text or "" for text in texts), listed):
-                found = fixed_spans(text)
-                if own is not None and len(own):
-                    wanted = set(own)
-                    found += [("term", *m.span()) for m in TERM.finditer(text) if m[0].lower() in wanted]
-                out.append([{"kind": k, "start": a, "end": b} for k, a, b in in_order(found)])
-            yield pd.Series(out, dtype=object)
+    @F.arrow_udf(FOUND)
+    def find(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for rows in texts_and_terms(batches):
+            found = [[{"kind": k, "start": a, "end": b} for k, a, b in text_spans(text or "", own)] for text, own in rows]
+            yield pa.array(found, FOUND_ARROW)
 
     return find(text, terms)
 
 
+def with_terms(docs: DataFrame) -> DataFrame:
+    """Every document as ``row`` with the disclosing ``terms`` that it holds."""
+    terms = staged(disclosing_terms(docs), "disclosing-terms").withColumnRenamed("doc_id", "holder")
+    return docs.select(F.struct("*").alias("row")).join(terms, F.col("row.doc_id").eqNullSafe(F.col("holder")), "left").drop("holder")
+
+
 def with_spans(docs: DataFrame) -> DataFrame:
     """Every document as ``row`` with its ``spans``."""
-    terms = staged(disclosing_terms(docs), "disclosing-terms").withColumnRenamed("doc_id", "holder")
-    rows = docs.select(F.struct("*").alias("row")).join(terms, F.col("row.doc_id").eqNullSafe(F.col("holder")), "left")
-    return rows.select("row", spans(F.col("row.text"), F.col("terms")).alias("spans"))
+    return with_terms(docs).select("row", spans(F.col("row.text"), F.col("terms")).alias("spans"))
 
 
 def generalised(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span replaced by the name of its kind; overlapping spans become the first one's."""
-
-    @F.pandas_udf("string")
-    def replace(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, found in batches:
-            out = []
-            for text, own in zip(texts, found):
-                parts, end = [], 0
-                for span in own if text else ():
-                    if span["start"] >= end:
-                        parts += text[end : span["start"]], GENERAL[span["kind"]]
-                    end = max(end, span["end"])
-                out.append("".join([*parts, text[end:]]) if parts else text)
-            yield pd.Series(out, dtype=object)
-
-    columns = [replace("row.text", "spans").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
-    return with_spans(docs).select(*columns)
+    """``docs`` with every span of a text replaced by the name of its kind.
+
+    Spans are found and replaced in one step, so that texts go to Python once.
+    """
+
+    @F.arrow_udf("string")
+    def replace(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for rows in texts_and_terms(batches):
+            yield pa.array([text and general_text(text, text_spans(text, own)) for text, own in rows], pa.string())
+
+    columns = [replace("row.text", "terms").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
+    return with_terms(docs).select(*columns)
 
 
 def private_data_report(spark: SparkSession, folder: str) -> DataFrame:

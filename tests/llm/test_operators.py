@@ -329,6 +329,14 @@ def test_copies_do_not_hide_terms_that_give_a_value_away(spark):
     assert len(done) == len(texts) and not any("zorblax" in r.text for r in done)
 
 
+def test_texts_go_to_python_once_to_be_redacted(spark):
+    # Invented address.
+    docs = spark.createDataFrame([(1, "write to ann@mail.example"), (2, None), (3, "")], "doc_id long, text string")
+    done = private_data.generalised(docs)
+    assert done._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert {r.doc_id: r.text for r in done.collect()} == {1: "write to <email>", 2: None, 3: ""}
+
+
 def test_quality_measures_match_their_definitions():
     pick = random.Random(5)
     for _ in range(300):
